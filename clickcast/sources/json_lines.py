@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcast.schema import IMPRESSION_SCHEMA, TEXT_FIELDS
+from clickcast.schema import IMPRESSION_SCHEMA
 from clickcast.sources import storage
 
 CORRUPT = "_corrupt_record"
@@ -45,31 +45,32 @@ def _wrapped(line: Column) -> Column:
 
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_kind`` ('blank', 'object' or 'corrupt') and ``_value`` (the object, as a variant)."""
-    wrapped = _wrapped(F.col(line))
+    parsed = F.col("_parsed")
     is_blank = F.col(line).isNull() | F.col(line).rlike(_BLANK)
-    is_object = (F.size(wrapped) == F.lit(1)) & F.col(line).rlike(_OPENS_OBJECT)
-    return lines.withColumn("_parsed", wrapped).select(
-        "*",
+    is_object = (F.size(parsed) == F.lit(1)) & F.col(line).rlike(_OPENS_OBJECT)
+    kind = (
         F.when(is_blank, F.lit("blank"))
         .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
         .otherwise(F.lit("corrupt"))
-        .alias("_kind"),
-    ).withColumn(
-        "_value", F.when(F.col("_kind") == F.lit("object"), F.get(F.col("_parsed"), 0))
-    ).drop("_parsed")
+    )
+    return (
+        lines.withColumn("_parsed", _wrapped(F.col(line)))
+        .withColumn("_kind", kind)
+        .withColumn("_value", F.when(F.col("_kind") == F.lit("object"), F.get(parsed, 0)))
+        .drop("_parsed")
+    )
 
 
-def variant_kind(value: Column) -> Column:
-    """JSON kind of a variant value (NULL when the key is absent).
+def kind_of_type(schema: Column) -> Column:
+    """JSON kind from the variant type name of a value (see ``schema_of_variant``).
 
-    Integers are numbers written without fraction or exponent; a decimal whose
-    fraction is zero (``1.0``) parses to a scale-0 decimal of at most 18 digits,
-    which no integer of that size does, so it still counts as decimal.
+    Integers are numbers written without fraction or exponent. A decimal whose
+    fraction is zero (``1.0``) parses to a scale-0 decimal of at most 18
+    digits, which no integer of that size does, so it still counts as decimal.
     """
-    schema = F.schema_of_variant(value)
     small_scale0 = schema.rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
         .when(schema == F.lit("STRING"), F.lit("string"))
         .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
         .when(schema.startswith("DECIMAL") & ~small_scale0 & schema.endswith(",0)"), F.lit("integer"))
@@ -82,29 +83,20 @@ def variant_kind(value: Column) -> Column:
     )
 
 
-def _field_kind(obj: Column, name: str) -> Column:
-    return variant_kind(F.variant_get(obj, f"$.{name}", "variant"))
-
-
-def _kinds_fit(obj: Column, schema: T.StructType) -> Column:
-    """True when every declared field holds NULL or an accepted JSON kind."""
-    ok = F.lit(True)
-    for field in schema.fields:
-        kind = _field_kind(obj, field.name)
-        if isinstance(field.dataType, T.StringType):
-            allowed = ("string", "integer", "decimal", "null")
-        elif isinstance(field.dataType, T.DoubleType):
-            allowed = ("integer", "decimal", "null")
-        elif isinstance(field.dataType, T.LongType):
-            allowed = ("integer", "null")
-        elif isinstance(field.dataType, T.BooleanType):
-            allowed = ("boolean", "null")
-        elif isinstance(field.dataType, T.ArrayType):
-            allowed = ("array", "null")
-        else:
-            continue
-        ok = ok & (kind.isNull() | kind.isin(*allowed))
-    return ok
+def _accepted(field: T.StructField) -> tuple[str, ...] | None:
+    """JSON kinds a declared field accepts (NULL always is)."""
+    t = field.dataType
+    if isinstance(t, T.StringType):
+        return ("string", "integer", "decimal", "null")
+    if isinstance(t, T.DoubleType):
+        return ("integer", "decimal", "null")
+    if isinstance(t, T.LongType):
+        return ("integer", "null")
+    if isinstance(t, T.BooleanType):
+        return ("boolean", "null")
+    if isinstance(t, T.ArrayType):
+        return ("array", "null")
+    return None
 
 
 def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
@@ -118,19 +110,33 @@ def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMP
     parsed = F.from_json(
         F.col(line), with_corrupt, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     )
+    checked = [(i, f, _accepted(f)) for i, f in enumerate(schema.fields)]
+    checked = [(i, f, a) for i, f, a in checked if a is not None]
     classified = classify(lines, line).filter(F.col("_kind") != F.lit("blank"))
+    # Each field's variant type name is computed once, then tested.
+    typed_names = classified.select(
+        "*",
+        parsed.alias("_typed"),
+        *[
+            F.schema_of_variant(F.variant_get(F.col("_value"), f"$.{f.name}", "variant")).alias(f"_t{i}")
+            for i, f, _ in checked
+        ],
+    )
+    kinds_ok = F.lit(True)
+    for i, _, allowed in checked:
+        kind = kind_of_type(F.col(f"_t{i}"))
+        kinds_ok = kinds_ok & (kind.isNull() | kind.isin(*allowed))
     fits = (
         (F.col("_kind") == F.lit("object"))
         & F.col("_typed").getField(CORRUPT).isNull()
-        & _kinds_fit(F.col("_value"), schema)
+        & kinds_ok
     )
-    typed = classified.withColumn("_typed", parsed).withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    typed = typed_names.withColumn("_fits", F.coalesce(fits, F.lit(False)))
     fields = [
         F.when(F.col("_fits"), F.col("_typed").getField(f.name)).alias(f.name) for f in schema.fields
     ]
-    passthrough = [c for c in lines.columns]
     return typed.select(
-        *passthrough,
+        *lines.columns,
         *fields,
         F.when(~F.col("_fits"), F.col(line)).alias(CORRUPT),
         F.col("_fits"),
@@ -210,8 +216,9 @@ def field_kinds(lines: DataFrame, line: str = "line") -> DataFrame:
     """Per top-level key and JSON kind: in how many object lines the key holds that kind."""
     objects = classify(lines.select(line), line).filter(F.col("_kind") == F.lit("object"))
     entries = objects.select(F.explode(F.variant_get(F.col("_value"), "$", "map<string,variant>")))
+    typed = entries.select(F.col("key").alias("field"), F.schema_of_variant(F.col("value")).alias("_t"))
     return (
-        entries.select(F.col("key").alias("field"), variant_kind(F.col("value")).alias("kind"))
+        typed.select("field", kind_of_type(F.col("_t")).alias("kind"))
         .groupBy("field", "kind")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcast.operators.dictionary import stacked, value_counts
+from clickcast.operators.dictionary import value_counts
 from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS
 
 # The forest's category limit per feature (its maxBins setting).
@@ -75,18 +75,25 @@ def repeated_keys(df: DataFrame, key: str = "impid", columns: Sequence[str] | No
     """Keys on two or more rows: rows, distinct full rows among them, and whether they disagree.
 
     NULL keys are ignored. Rows are compared on all ``columns`` with NULL equal
-    to NULL and NaN to NaN. Both aggregation levels are partial, so neither a
-    hot key nor a hot row gathers in one task before the final merge.
+    to NULL and NaN to NaN. Keys are counted first, which shuffles only the
+    key column; only rows whose key repeats then go through the full-row
+    aggregation (the set of repeated keys is joined back with a semi join,
+    which adaptive execution broadcasts when it turns out small). Every
+    aggregation is partial, so a hot key or a hot row is combined before any
+    shuffle.
     """
     columns = list(columns or df.columns)
-    per_row = df.filter(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.filter(F.col(key).isNotNull())
+    repeated = (
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(1)).select(key)
+    )
+    candidates = keyed.join(repeated, key, "left_semi")
+    per_row = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
-    return per_key.filter(F.col("rows") > F.lit(1)).withColumn(
-        "conflicting", F.col("distinct_rows") > F.lit(1)
-    )
+    return per_key.withColumn("conflicting", F.col("distinct_rows") > F.lit(1))
 
 
 def click_rate_by_category(cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -128,13 +135,3 @@ def missing_label_rows(impressions: DataFrame) -> DataFrame:
     """Rows the forest cannot learn from (NULL label), with ``reason``."""
     return impressions.filter(F.col("label").isNull()).withColumn("reason", F.lit("missing label"))
 
-
-__all__ = [
-    "click_rate_by_category",
-    "column_profile",
-    "feature_cardinality",
-    "impression_profile",
-    "missing_label_rows",
-    "repeated_keys",
-    "stacked",
-]

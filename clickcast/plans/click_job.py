@@ -39,7 +39,7 @@ from clickcast.operators.forest import LABEL_INDEX, DEFAULT_SEED, scored, train_
 from clickcast.operators.result import project_result
 from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS, RESULT_SCHEMA
 from clickcast.sources import csv_export, model_store, storage
-from clickcast.sources.tables import require_columns
+from clickcast.sources.tables import require_columns, spread
 
 
 @dataclass
@@ -94,7 +94,7 @@ def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepa
     attempt = uuid.uuid4().hex[:12]
     path = f"{work_dir}/prepared-{attempt}"
     dictionaries_path = f"{work_dir}/dictionaries-{attempt}"
-    cleaned = clean_impressions(impressions.select(*IMPRESSION_COLUMNS))
+    cleaned = clean_impressions(spread(impressions.select(*IMPRESSION_COLUMNS)))
     dictionaries, sizes, cut = fit_encoding(cleaned, dictionaries_path)
     encode_features(cleaned, dictionaries, sizes, cut).write.parquet(path)
     info = {"path": path, "dictionaries": dictionaries_path, "sizes": sizes, "cut": cut}

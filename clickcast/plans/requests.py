@@ -18,6 +18,7 @@ from clickcast.operators.forest import scored
 from clickcast.operators.result import project_result
 from clickcast.schema import FEATURE_COLUMNS, RESULT_SCHEMA
 from clickcast.sources import csv_export, model_store
+from clickcast.sources.tables import spread
 
 
 def encode_requests(
@@ -25,7 +26,7 @@ def encode_requests(
 ) -> DataFrame:
     """Clean requests and add the four indices (unseen values get index k) and features."""
     sizes = sizes if sizes is not None else dictionary_sizes(dictionaries)
-    cleaned = clean_impressions(requests)
+    cleaned = clean_impressions(requests if requests.isStreaming else spread(requests))
     encoded = encode_with_dictionaries(cleaned, dictionaries, FEATURE_COLUMNS, "keep", sizes)
     return assemble_features(encoded)
 

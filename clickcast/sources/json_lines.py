@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from clickcast.schema import IMPRESSION_SCHEMA
 from clickcast.sources import storage
+from clickcast.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 _BLANK = r"^[ \t\r\n]*$"
@@ -177,7 +178,7 @@ def ingest(
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
     classified = classify(lines.select(*keys, line), line)
     blank = classified.filter(F.col("_kind") == F.lit("blank"))
-    parsed = parse_typed(lines.select(*keys, line), line).persist()
+    parsed = parse_typed(spread(lines.select(*keys, line)), line).persist()
     try:
         parsed.filter(F.col("_fits")).select(*keys, *names).write.parquet(typed_path)
         parsed.filter(~F.col("_fits")).select(*keys, F.col(line)).write.parquet(quarantine_path)

@@ -25,3 +25,17 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A single small file arrives as one partition, which would run every later
+    step in one task. Such input is repartitioned round-robin (deterministic
+    on retry); an input that already has enough partitions passes unchanged,
+    so large tables are never shuffled by this step.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

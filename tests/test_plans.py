@@ -37,7 +37,7 @@ def test_encoding_broadcasts_small_dictionaries(spark, scratch):
     dictionaries = spark.read.parquet(scratch)
     encoded = click_job.encode_features(cleaned, dictionaries, dictionary_sizes(dictionaries), None)
     plan = _plan(encoded)
-    assert plan.count("BroadcastHashJoin") == len(FEATURE_COLUMNS)
+    assert plan.count("BroadcastHashJoin LeftOuter") == len(FEATURE_COLUMNS)
     assert "SortMergeJoin" not in plan
 
 

@@ -24,7 +24,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickcast.functions.cleaning import clean_impressions
 from clickcast.functions.encoding import boolean_as_number
@@ -188,10 +187,3 @@ def scored_training_rows(spark: SparkSession, impressions: DataFrame, work_dir:
     train(spark, prepared, location, work_dir, seed)
     return score_prepared(spark, prepared.table(spark), location)
 
-
-def given_and_predicted(scored_rows: DataFrame) -> DataFrame:
-    """given_label and predicted_label (booleans) of scored rows."""
-    return scored_rows.select(
-        F.col("label").alias("given_label"),
-        (F.col("prediction") == F.lit(1.0)).alias("predicted_label"),
-    )

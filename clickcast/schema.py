@@ -30,11 +30,6 @@ IMPRESSION_COLUMNS = tuple(f.name for f in IMPRESSION_SCHEMA.fields)
 # Bid requests carry the impression fields without the click label.
 REQUEST_SCHEMA = T.StructType([f for f in IMPRESSION_SCHEMA.fields if f.name != "label"])
 
-# Text fields of the declared record (a JSON number in one of them becomes its text).
-TEXT_FIELDS = tuple(
-    f.name for f in IMPRESSION_SCHEMA.fields if isinstance(f.dataType, T.StringType)
-)
-
 # Categorical text columns whose missing values become the text 'null'.
 FILLED_TEXT_COLUMNS = ("exchange", "interests", "os", "publisher", "type")
 

@@ -26,9 +26,9 @@ from clickcast.functions.cleaning import clean_impressions
 from clickcast.operators.dictionary import rank_by_count, stacked
 from clickcast.operators.result import project_result
 from clickcast.plans.requests import encode_requests
-from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS, IMPRESSION_SCHEMA, REQUEST_SCHEMA, index_column
-from clickcast.sources import json_lines, model_store
+from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS, IMPRESSION_SCHEMA, index_column
 from clickcast.operators.forest import scored
+from clickcast.sources import json_lines, model_store
 
 LINE_SCHEMA = T.StructType(
     [
@@ -156,7 +156,3 @@ def current_dictionaries(spark: SparkSession, counts_table: str) -> DataFrame:
         .checkpoint(eager=True)
     )
     return rank_by_count(latest)
-
-
-REQUEST_STREAM_SCHEMA = REQUEST_SCHEMA
-IMPRESSION_STREAM_SCHEMA = IMPRESSION_SCHEMA

@@ -53,3 +53,56 @@ def test_running_counts_survive_restart(spark):
     got = pipelines.current_dictionaries(spark, f"{work}/counts")
     expected = build_dictionaries(clean_impressions(whole))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _line_arrivals(spark):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{tables('odd')}/impression_lines.parquet")
+    keyed = lines.withColumn("_half", F.pmod(F.xxhash64("source", "line_no"), F.lit(2)))
+    return lines, keyed.filter("_half = 0").drop("_half"), keyed.filter("_half = 1").drop("_half")
+
+
+def test_ingest_stream_resumes_like_the_batch_ingest(spark):
+    from clickcast.sources import json_lines
+
+    whole, first, second = _line_arrivals(spark)
+    work = storage.scratch_dir(spark, "ingest-stream")
+    landing = f"{work}/landing"
+
+    def run():
+        stream = pipelines.parquet_stream(spark, f"{landing}/*", pipelines.LINE_SCHEMA)
+        for query in pipelines.ingest_stream(stream, f"{work}/typed", f"{work}/bad", f"{work}/ckpt"):
+            query.awaitTermination()
+
+    first.write.parquet(f"{landing}/a")
+    run()
+    second.write.parquet(f"{landing}/b")
+    run()
+    run()
+    json_lines.ingest(whole, f"{work}/batch-typed", f"{work}/batch-bad")
+    for name in ("typed", "bad"):
+        streamed = spark.read.parquet(f"{work}/{name}")
+        batch = spark.read.parquet(f"{work}/batch-{name}").select(*streamed.columns)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_score_stream_matches_batch_scoring(spark):
+    from clickcast.plans import click_job, requests
+    from clickcast.schema import REQUEST_SCHEMA
+
+    work = storage.scratch_dir(spark, "score-stream")
+    impressions = spark.read.parquet(f"{tables('odd')}/impressions.parquet")
+    prepared = click_job.prepare(spark, impressions, work)
+    click_job.train(spark, prepared, f"{work}/model", work)
+    bids = spark.read.parquet(f"{tables('odd')}/bid_requests.parquet")
+    bids.write.parquet(f"{work}/landing/a")
+    stream = pipelines.parquet_stream(spark, f"{work}/landing/*", REQUEST_SCHEMA)
+    pipelines.score_stream(spark, stream, f"{work}/model", f"{work}/out", f"{work}/ckpt").awaitTermination()
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = requests.score_requests(spark, bids, f"{work}/model")
+    from clickcast.operators.result import project_result
+
+    expected = project_result(batch).select(*streamed.columns)
+    assert streamed.count() == bids.count()
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.operators.ordered import partitions_for
 from clickcast.schema import FEATURE_COLUMNS, index_column
 
 DICTIONARY_COLUMNS = ("column_name", "value", "count", "index")
@@ -69,8 +70,7 @@ def rank_by_count(counts: DataFrame, partitions: int | None = None) -> DataFrame
     It should be materialized (checkpointed or read from storage) so that the
     range partitioning below is sampled from stable input.
     """
-    spark = counts.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(counts)
     order = [F.col("column_name"), F.col("count").desc(), F.col("_key")]
     ordered = (
         counts.withColumn("_key", _utf16_key(F.col("value")))

@@ -87,26 +87,31 @@ def ingest_impression_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_null_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """impid and the five categorical text columns with NULL replaced by the text 'null'."""
     df = _impressions(spark, tables_dir)
     return df.select("impid", *[filled_text(c).alias(c) for c in FILLED_TEXT_COLUMNS])
 
 
 def fill_null_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """impid and the bid floor with NULL and NaN replaced by 0.0."""
     df = _impressions(spark, tables_dir)
     return df.select("impid", filled_number("bidfloor").alias("bidfloor"))
 
 
 def first_free_interest_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """impid, the raw interest list and its first token that is not an IAB category code."""
     df = _impressions(spark, tables_dir)
     return df.select("impid", "interests", first_free_interest("interests").alias("interest_token"))
 
 
 def encode_booleans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """impid, the click label and its numeric form (1.0, 0.0, NULL stays NULL)."""
     df = _impressions(spark, tables_dir)
     return df.select("impid", "label", boolean_as_number("label").alias("labelIndex"))
 
 
 def clean_impressions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 15 impression columns after the job's cleaning; one row per input row."""
     return _cleaned(spark, tables_dir)
 
 
@@ -114,10 +119,12 @@ def clean_impressions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four feature dictionaries: value, row count and frequency rank per column."""
     return build_dictionaries(_cleaned(spark, tables_dir))
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each impression's cleaned features and their dictionary indices."""
     prepared = _prepared(spark, tables_dir).table(spark)
     return prepared.select(
         "impid", *FEATURE_COLUMNS, *[index_column(c) for c in FEATURE_COLUMNS]
@@ -125,33 +132,39 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantile_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three bucket boundaries of the filled bid floor: -inf, the approximate median, +inf."""
     cuts = quantile_cuts(_cleaned(spark, tables_dir), "bidfloor", 2)
     points = [float("-inf"), *cuts, float("inf")]
     return spark.createDataFrame(list(enumerate(points)), "split_index int, cut double")
 
 
 def quantile_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each impression's filled bid floor and its half (0.0 below the median cut, 1.0 at or above)."""
     cleaned = _cleaned(spark, tables_dir)
     cuts = quantile_cuts(cleaned, "bidfloor", 2)
     return cleaned.select("impid", "bidfloor", bucket_of("bidfloor", cuts).alias("bidfloorIndex"))
 
 
 def bidfloor_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each impression's filled bid floor in ten approximate equal-frequency buckets."""
     cleaned = _cleaned(spark, tables_dir)
     cuts = quantile_cuts(cleaned, "bidfloor", 10)
     return cleaned.select("impid", "bidfloor", bucket_of("bidfloor", cuts).alias("bucket"))
 
 
 def bidfloor_cut_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact median of the filled bid floor and the rows on each side, to check the approximate cut."""
     return exact_median_cut(_cleaned(spark, tables_dir), "bidfloor")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each impression's feature vector (type, exchange, os, interest indices) as a list."""
     prepared = _prepared(spark, tables_dir).table(spark)
     return prepared.select("impid", as_array("features").alias("features"))
 
 
 def prepare_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared training table: cleaned features, indices, numeric label, bid-floor bucket, vector."""
     prepared = _prepared(spark, tables_dir).table(spark)
     return prepared.select(
         "impid",
@@ -166,6 +179,7 @@ def prepare_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_unseen_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bid requests encoded with the impression dictionaries; unseen values get index k."""
     dictionaries = build_dictionaries(_cleaned(spark, tables_dir))
     encoded = requests.encode_requests(
         read_table(spark, tables_dir, BID_REQUESTS), dictionaries.checkpoint(eager=True)
@@ -177,11 +191,13 @@ def encode_unseen_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the click forest on the prepared impressions; one row per tree."""
     forest = train_forest(_prepared(spark, tables_dir).table(spark))
     return tree_summary(spark, forest)
 
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class vote sums, click probability and predicted class of every prepared impression."""
     prepared = _prepared(spark, tables_dir).table(spark)
     forest = train_forest(prepared)
     return scored(forest, prepared).select(
@@ -202,6 +218,7 @@ def _trained(spark: SparkSession, tables_dir: str) -> tuple[click_job.Prepared,
 
 
 def train_click_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and store the forest; one row describing the stored model."""
     prepared, location = _trained(spark, tables_dir)
     stored = model_store.load_model(spark, location)
     labelled = training_rows(prepared.table(spark)).count()
@@ -248,6 +265,7 @@ def _same_scores(before: RandomForestClassificationModel, after: RandomForestCla
 
 
 def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of a stored-then-loaded forest beside those of the forest before storing."""
     work = storage.scratch_dir(spark, "model-load")
     prepared = click_job.prepare(spark, _impressions(spark, tables_dir), work)
     rows = prepared.table(spark)
@@ -259,12 +277,14 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click probability and prediction of every prepared impression from the stored model."""
     prepared, location = _trained(spark, tables_dir)
     rows = click_job.score_prepared(spark, prepared.table(spark), location)
     return rows.select("impid", "click_probability", "prediction")
 
 
 def store_feature_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionaries stored beside a trained model, read back from the store."""
     _, location = _trained(spark, tables_dir)
     return model_store.stored_dictionaries(spark, location)
 
@@ -287,6 +307,7 @@ def click_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported one-file CSV of the whole job, read back with the result schema."""
     return click_prediction(spark, tables_dir)
 
 
@@ -335,14 +356,17 @@ def _scored_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the job's predictions on its own training rows match the given label."""
     return evaluation.training_fit(_scored_training_rows(spark, tables_dir))
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per given and predicted label on the job's own training rows."""
     return evaluation.confusion(_scored_training_rows(spark, tables_dir))
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of a forest trained on earlier impressions, measured on later ones."""
     return evaluation.holdout(spark, _impressions(spark, tables_dir))
 
 
@@ -350,19 +374,23 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impression_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, empty values and distinct values of every impression column."""
     return profile.impression_profile(_impressions(spark, tables_dir))
 
 
 def duplicate_impids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impression ids on more than one row, and whether those rows disagree."""
     df = _impressions(spark, tables_dir).select(*IMPRESSION_COLUMNS)
     return profile.repeated_keys(df, "impid")
 
 
 def click_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed click rate of every cleaned value of the four features."""
     return profile.click_rate_by_category(_cleaned(spark, tables_dir))
 
 
 def feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cleaned values per feature, and whether they fit the forest's category limit."""
     return profile.feature_cardinality(_cleaned(spark, tables_dir))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.operators.ordered import running_totals
+from clickcast.sources.storage import shared_root
 
 # Relative rank error of the approximate cuts (Spark's default for quantiles).
 DEFAULT_RELATIVE_ERROR = 0.001
@@ -68,10 +69,7 @@ def exact_median_cut(df: DataFrame, column: str) -> DataFrame:
     are taken in value order across partitions, and the first value whose
     running total reaches ceil(n/2) is the cut. NULL values are not counted.
     """
-    spark = df.sparkSession
-    from clickcast.sources.storage import shared_root
-
-    shared_root(spark)
+    shared_root(df.sparkSession)
     counts = (
         df.select(F.col(column).alias("v"))
         .filter(F.col("v").isNotNull())

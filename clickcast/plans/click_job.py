@@ -114,7 +114,7 @@ def train(
         return storage.read_marker(spark, marker)
     forest = train_forest(prepared.table(spark), seed=seed)
     path = model_store.save_model(
-        spark, model_location, forest, prepared.dictionaries(spark), prepared.bidfloor_cut
+        spark, model_location, forest, prepared.dictionaries(spark), prepared.bidfloor_cut, prepared.sizes
     )
     storage.write_marker(spark, marker, path)
     return path

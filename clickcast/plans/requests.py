@@ -34,7 +34,7 @@ def encode_requests(
 def score_requests(spark: SparkSession, requests: DataFrame, model_location: str) -> DataFrame:
     """Requests scored by the newest stored model, with the model's own dictionaries."""
     stored = model_store.load_model(spark, model_location)
-    return scored(stored.forest, encode_requests(requests, stored.dictionaries))
+    return scored(stored.forest, encode_requests(requests, stored.dictionaries, stored.dictionary_sizes))
 
 
 def score_requests_to_csv(

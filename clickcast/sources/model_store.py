@@ -1,8 +1,9 @@
 """A stored click model: the forest, its feature dictionaries and the bid-floor cut.
 
 A model location is a folder of immutable versions. Saving writes a complete
-new version folder and then commits it with a small marker file; loading picks
-the newest committed version. A later save therefore replaces the model as a
+new version folder and then commits it with a small manifest file (the cut
+and the dictionary sizes travel in it); loading picks the newest committed
+version. A later save therefore replaces the model as a
 whole: readers never see a mix of old and new files, and a save that stops
 half-way leaves no committed version behind. Older versions are kept for
 rollback; pruning them is left to the operator of the store.
@@ -10,14 +11,16 @@ rollback; pruning them is left to the operator of the store.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.operators.dictionary import dictionary_sizes as count_sizes
 from clickcast.sources import storage
 
 _MARK = ".committed"
@@ -31,6 +34,7 @@ class StoredModel:
     forest: RandomForestClassificationModel
     dictionaries: DataFrame
     bidfloor_cut: float | None
+    dictionary_sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def forest_path(self) -> str:
@@ -50,14 +54,18 @@ def save_model(
     forest: RandomForestClassificationModel,
     dictionaries: DataFrame,
     bidfloor_cut: float | None,
+    dictionary_sizes: dict[str, int] | None = None,
 ) -> str:
     """Store a forest with its dictionaries and cut as the newest version; returns its path."""
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{location}/{version}"
     forest.write().save(f"{path}/forest")
     dictionaries.select("column_name", "value", "count", "index").write.parquet(f"{path}/dictionaries")
-    spark.createDataFrame([(bidfloor_cut,)], "cut double").coalesce(1).write.parquet(f"{path}/bidfloor_cut")
-    storage.write_marker(spark, f"{location}/{version}{_MARK}", version)
+    sizes = dictionary_sizes if dictionary_sizes is not None else count_sizes(
+        spark.read.parquet(f"{path}/dictionaries")
+    )
+    manifest = {"version": version, "bidfloor_cut": bidfloor_cut, "dictionary_sizes": sizes}
+    storage.write_marker(spark, f"{location}/{version}{_MARK}", json.dumps(manifest))
     return path
 
 
@@ -71,11 +79,13 @@ def latest_path(spark: SparkSession, location: str) -> str:
 def load_model(spark: SparkSession, location: str) -> StoredModel:
     """The newest committed model version at ``location``."""
     path = latest_path(spark, location)
+    version = path.rsplit("/", 1)[1]
+    manifest = json.loads(storage.read_marker(spark, f"{location}/{version}{_MARK}"))
     forest = RandomForestClassificationModel.load(f"{path}/forest")
     dictionaries = spark.read.parquet(f"{path}/dictionaries")
-    cut_row = spark.read.parquet(f"{path}/bidfloor_cut").first()
-    cut = cut_row["cut"] if cut_row is not None else None
-    return StoredModel(path, forest, dictionaries, cut)
+    return StoredModel(
+        path, forest, dictionaries, manifest["bidfloor_cut"], dict(manifest["dictionary_sizes"])
+    )
 
 
 def stored_dictionaries(spark: SparkSession, location: str) -> DataFrame:

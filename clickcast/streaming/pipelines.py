@@ -119,7 +119,7 @@ def score_stream(
 ) -> StreamingQuery:
     """Append the 13-column predictions of requests, scored by the stored model loaded once."""
     stored = model_store.load_model(spark, model_location)
-    rows = scored(stored.forest, encode_requests(requests, stored.dictionaries))
+    rows = scored(stored.forest, encode_requests(requests, stored.dictionaries, stored.dictionary_sizes))
     return _run(project_result(rows), output, checkpoint, available_now=available_now)
 
 

@@ -1,8 +1,8 @@
 """Measuring the click model.
 
-``training_fit`` and ``confusion`` judge the job the way it runs: scored on the
-rows it was trained on. ``holdout`` is the honest measure: the forest learns
-from earlier impressions and is judged on later ones, with dictionaries built
+``training_fit`` and ``confusion`` measure the job the way it runs: scored on
+the rows it was trained on. ``holdout`` is the honest measure: the forest
+learns from earlier impressions and is scored on later ones, with dictionaries built
 from the earlier part only, so values first seen later count as unseen.
 """
 

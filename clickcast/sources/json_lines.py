@@ -44,20 +44,30 @@ def _wrapped(line: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<variant>", _JSON_OPTIONS)
 
 
+def is_blank(line: Column) -> Column:
+    """True for a missing line or one holding only JSON whitespace."""
+    return line.isNull() | line.rlike(_BLANK)
+
+
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_kind`` ('blank', 'object' or 'corrupt') and ``_value`` (the object, as a variant)."""
+    """Add ``_kind`` ('blank', 'object' or 'corrupt') and ``_value`` (the object, as a variant).
+
+    The wrapped parse is computed once in a single projection. Filter blank
+    lines out with ``is_blank`` on the raw text rather than on ``_kind``: a
+    filter on a derived column is pushed below the projection by repeating its
+    expression, which would parse every line twice.
+    """
     parsed = F.col("_parsed")
-    is_blank = F.col(line).isNull() | F.col(line).rlike(_BLANK)
     is_object = (F.size(parsed) == F.lit(1)) & F.col(line).rlike(_OPENS_OBJECT)
     kind = (
-        F.when(is_blank, F.lit("blank"))
+        F.when(is_blank(F.col(line)), F.lit("blank"))
         .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
         .otherwise(F.lit("corrupt"))
     )
+    value = F.when(F.coalesce(is_object, F.lit(False)), F.get(parsed, 0))
     return (
         lines.withColumn("_parsed", _wrapped(F.col(line)))
-        .withColumn("_kind", kind)
-        .withColumn("_value", F.when(F.col("_kind") == F.lit("object"), F.get(parsed, 0)))
+        .select("*", kind.alias("_kind"), value.alias("_value"))
         .drop("_parsed")
     )
 
@@ -84,20 +94,30 @@ def kind_of_type(schema: Column) -> Column:
     )
 
 
-def _accepted(field: T.StructField) -> tuple[str, ...] | None:
-    """JSON kinds a declared field accepts (NULL always is)."""
+# Variant type names (from ``schema_of_variant``) a field accepts. VOID is
+# JSON null. Spark's own parser already rejects every other kind for the long,
+# boolean and array fields; it is lenient only for text fields (which take any
+# value as its JSON text) and for doubles (which take the strings NaN and
+# Infinity), so only those are checked, and only for values that could be one
+# of those leniencies.
+_NUMBER_TYPES = r"TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT"
+
+
+def _kind_check(obj: Column, field: T.StructField, value: Column) -> Column | None:
+    """True unless the field's JSON kind is one the declared type must refuse."""
     t = field.dataType
     if isinstance(t, T.StringType):
-        return ("string", "integer", "decimal", "null")
-    if isinstance(t, T.DoubleType):
-        return ("integer", "decimal", "null")
-    if isinstance(t, T.LongType):
-        return ("integer", "null")
-    if isinstance(t, T.BooleanType):
-        return ("boolean", "null")
-    if isinstance(t, T.ArrayType):
-        return ("array", "null")
-    return None
+        allowed = rf"^(STRING|VOID|{_NUMBER_TYPES})$"
+        suspicious = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    elif isinstance(t, T.DoubleType):
+        allowed = rf"^(VOID|{_NUMBER_TYPES})$"
+        suspicious = F.isnan(value) | value.isin(float("inf"), float("-inf"))
+    else:
+        return None
+    kind = F.schema_of_variant(F.variant_get(obj, f"$.{field.name}", "variant"))
+    return F.when(F.coalesce(suspicious, F.lit(False)), F.coalesce(kind.rlike(allowed), F.lit(True))).otherwise(
+        F.lit(True)
+    )
 
 
 def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
@@ -111,28 +131,19 @@ def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMP
     parsed = F.from_json(
         F.col(line), with_corrupt, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     )
-    checked = [(i, f, _accepted(f)) for i, f in enumerate(schema.fields)]
-    checked = [(i, f, a) for i, f, a in checked if a is not None]
-    classified = classify(lines, line).filter(F.col("_kind") != F.lit("blank"))
-    # Each field's variant type name is computed once, then tested.
-    typed_names = classified.select(
-        "*",
-        parsed.alias("_typed"),
-        *[
-            F.schema_of_variant(F.variant_get(F.col("_value"), f"$.{f.name}", "variant")).alias(f"_t{i}")
-            for i, f, _ in checked
-        ],
-    )
+    classified = classify(lines.filter(~is_blank(F.col(line))), line)
+    with_typed = classified.withColumn("_typed", parsed)
     kinds_ok = F.lit(True)
-    for i, _, allowed in checked:
-        kind = kind_of_type(F.col(f"_t{i}"))
-        kinds_ok = kinds_ok & (kind.isNull() | kind.isin(*allowed))
+    for f in schema.fields:
+        check = _kind_check(F.col("_value"), f, F.col("_typed").getField(f.name))
+        if check is not None:
+            kinds_ok = kinds_ok & check
     fits = (
         (F.col("_kind") == F.lit("object"))
         & F.col("_typed").getField(CORRUPT).isNull()
         & kinds_ok
     )
-    typed = typed_names.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    typed = with_typed.withColumn("_fits", F.coalesce(fits, F.lit(False)))
     fields = [
         F.when(F.col("_fits"), F.col("_typed").getField(f.name)).alias(f.name) for f in schema.fields
     ]
@@ -176,8 +187,7 @@ def ingest(
     """
     keys = list(keys)
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
-    classified = classify(lines.select(*keys, line), line)
-    blank = classified.filter(F.col("_kind") == F.lit("blank"))
+    blank = lines.filter(is_blank(F.col(line)))
     parsed = parse_typed(spread(lines.select(*keys, line)), line).persist()
     try:
         parsed.filter(F.col("_fits")).select(*keys, *names).write.parquet(typed_path)
@@ -199,7 +209,7 @@ def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") ->
     one per key seen, in ascending name order. Corrupt lines have NULL fields
     and their text in ``_corrupt_record``.
     """
-    classified = classify(lines.select(line), line).filter(F.col("_kind") != F.lit("blank"))
+    classified = classify(lines.select(line).filter(~is_blank(F.col(line))), line)
     folder = storage.scratch_dir(spark, "json-lines")
     classified.filter(F.col("_kind") == F.lit("object")).select(F.col(line).alias("value")).write.text(folder)
     inferred = spark.read.options(**_JSON_OPTIONS).json(folder).schema
@@ -215,7 +225,8 @@ def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") ->
 
 def field_kinds(lines: DataFrame, line: str = "line") -> DataFrame:
     """Per top-level key and JSON kind: in how many object lines the key holds that kind."""
-    objects = classify(lines.select(line), line).filter(F.col("_kind") == F.lit("object"))
+    # Non-object lines have a NULL value, which explodes to nothing.
+    objects = classify(lines.select(line).filter(~is_blank(F.col(line))), line)
     entries = objects.select(F.explode(F.variant_get(F.col("_value"), "$", "map<string,variant>")))
     typed = entries.select(F.col("key").alias("field"), F.schema_of_variant(F.col("value")).alias("_t"))
     return (

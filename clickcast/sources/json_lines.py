@@ -209,7 +209,7 @@ def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") ->
     one per key seen, in ascending name order. Corrupt lines have NULL fields
     and their text in ``_corrupt_record``.
     """
-    classified = classify(lines.select(line).filter(~is_blank(F.col(line))), line)
+    classified = classify(spread(lines.select(line)).filter(~is_blank(F.col(line))), line)
     folder = storage.scratch_dir(spark, "json-lines")
     classified.filter(F.col("_kind") == F.lit("object")).select(F.col(line).alias("value")).write.text(folder)
     inferred = spark.read.options(**_JSON_OPTIONS).json(folder).schema

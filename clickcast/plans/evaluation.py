@@ -83,7 +83,12 @@ def holdout(
     later = timed.filter(F.col("_t") >= F.lit(cut_time))
     dictionaries = build_dictionaries(earlier).checkpoint(eager=True)
     sizes = dictionary_sizes(dictionaries)
-    train_rows = encode_features(earlier, dictionaries, sizes, None).checkpoint(eager=True)
+    # Only the two columns the forest reads are materialized for its passes.
+    train_rows = (
+        encode_features(earlier, dictionaries, sizes, None)
+        .select("features", "labelIndex")
+        .checkpoint(eager=True)
+    )
     forest = train_forest(train_rows, seed=seed)
     test_rows = encode_features(later, dictionaries, sizes, None, handle_unseen="keep")
     result = scored(forest, test_rows).filter(F.col("label").isNotNull()).select(

@@ -9,8 +9,9 @@ path selects files by name.
 
 The only stateful query keeps the feature value counts in Spark's state store
 (also under the checkpoint) and appends each batch's changed counts to a
-table. Counts only grow, so the latest count of a value is the largest one
-in the table, and a batch replayed after a restart adds nothing new.
+table, with a compacted snapshot every so many batches. Counts only grow, so
+the latest count of a value is the largest one seen, and a batch replayed
+after a restart adds nothing new.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from clickcast.operators.result import project_result
 from clickcast.plans.requests import encode_requests
 from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS, IMPRESSION_SCHEMA, index_column
 from clickcast.operators.forest import scored
-from clickcast.sources import json_lines, model_store
+from clickcast.sources import json_lines, model_store, storage
 
 LINE_SCHEMA = T.StructType(
     [
@@ -129,13 +130,29 @@ def count_stream(
     checkpoint: str,
     columns: Sequence[str] = FEATURE_COLUMNS,
     available_now: bool = True,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
-    """Keep running counts of the cleaned feature values; append changed counts per batch."""
+    """Keep running counts of the cleaned feature values across batches and restarts.
+
+    Each batch appends the counts it changed under ``<counts_table>/updates``,
+    partitioned by batch id. Every ``snapshot_every`` batches the latest count
+    of every value is written as a new snapshot folder, so reading the current
+    counts touches one snapshot and the few batches after it, however long the
+    stream has run.
+    """
     cleaned = clean_impressions(impressions.select(*IMPRESSION_COLUMNS))
     counts = stacked(cleaned, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    spark = impressions.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(counts_table)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("append")
+            .partitionBy("batch_id")
+            .parquet(f"{counts_table}/updates")
+        )
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            latest_counts(spark, counts_table).write.parquet(f"{counts_table}/snapshot-{batch_id:012d}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -147,12 +164,35 @@ def count_stream(
     return writer.start()
 
 
-def current_dictionaries(spark: SparkSession, counts_table: str) -> DataFrame:
-    """The dictionaries as of the latest batch: the largest count of each value, ranked."""
-    latest = (
-        spark.read.parquet(counts_table)
-        .groupBy("column_name", "value")
-        .agg(F.max("count").alias("count"))
-        .checkpoint(eager=True)
+def _latest_snapshot(spark: SparkSession, counts_table: str) -> tuple[str | None, int]:
+    done = [
+        n
+        for n in storage.list_names(spark, counts_table)
+        if n.startswith("snapshot-") and storage.exists(spark, f"{counts_table}/{n}/_SUCCESS")
+    ]
+    if not done:
+        return None, -1
+    name = max(done)
+    return f"{counts_table}/{name}", int(name.split("-", 1)[1])
+
+
+def latest_counts(spark: SparkSession, counts_table: str) -> DataFrame:
+    """The current count of every value: the newest snapshot plus the batches after it.
+
+    Counts only grow, so the largest count seen for a value is its current
+    one, and a batch written twice after a restart changes nothing.
+    """
+    snapshot, upto = _latest_snapshot(spark, counts_table)
+    updates = (
+        spark.read.parquet(f"{counts_table}/updates")
+        .filter(F.col("batch_id") > F.lit(upto))
+        .select("column_name", "value", "count")
     )
-    return rank_by_count(latest)
+    if snapshot is not None:
+        updates = updates.unionByName(spark.read.parquet(snapshot).select("column_name", "value", "count"))
+    return updates.groupBy("column_name", "value").agg(F.max("count").alias("count"))
+
+
+def current_dictionaries(spark: SparkSession, counts_table: str) -> DataFrame:
+    """The dictionaries as of the latest batch, ranked."""
+    return rank_by_count(latest_counts(spark, counts_table).checkpoint(eager=True))

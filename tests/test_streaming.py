@@ -47,9 +47,11 @@ def test_running_counts_survive_restart(spark):
     def stream():
         return pipelines.parquet_stream(spark, f"{landing}/*", IMPRESSION_SCHEMA)
 
-    pipelines.count_stream(stream(), f"{work}/counts", f"{work}/ckpt").awaitTermination()
+    pipelines.count_stream(stream(), f"{work}/counts", f"{work}/ckpt", snapshot_every=1).awaitTermination()
     second.write.parquet(f"{landing}/b")
-    pipelines.count_stream(stream(), f"{work}/counts", f"{work}/ckpt").awaitTermination()
+    pipelines.count_stream(stream(), f"{work}/counts", f"{work}/ckpt", snapshot_every=1).awaitTermination()
+    pipelines.count_stream(stream(), f"{work}/counts", f"{work}/ckpt", snapshot_every=1).awaitTermination()
+    assert any(n.startswith("snapshot-") for n in storage.list_names(spark, f"{work}/counts"))
     got = pipelines.current_dictionaries(spark, f"{work}/counts")
     expected = build_dictionaries(clean_impressions(whole))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

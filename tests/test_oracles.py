@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickcast import jobs, jobs_sql
+from clickcast.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -25,6 +26,9 @@ CASES = [
     (jobs.duplicate_impids, jobs_sql.REPEATED_IMPIDS),
     (jobs.click_rate_by_category, jobs_sql.CLICK_RATE_BY_VALUE),
     (jobs.feature_cardinality, jobs_sql.FEATURE_CARDINALITY),
+    (stream_jobs.stream_category_counts, jobs_sql.FEATURE_DICTIONARIES),
+    (stream_jobs.stream_clean_impressions, jobs_sql.CLEANED_IMPRESSIONS),
+    (stream_jobs.stream_prepare_features, jobs_sql.REQUESTS_ENCODED_WITH_UNSEEN),
 ]
 
 

@@ -120,9 +120,14 @@ def train(
     return path
 
 
-def score_prepared(spark: SparkSession, prepared_rows: DataFrame, model_location: str) -> DataFrame:
-    """Stage 3: score prepared rows with the newest stored model."""
-    stored = model_store.load_model(spark, model_location)
+def score_prepared(
+    spark: SparkSession, prepared_rows: DataFrame, model_location: str, version: str | None = None
+) -> DataFrame:
+    """Stage 3: score prepared rows with a stored model: ``version``, else the newest."""
+    if version is not None:
+        stored = model_store.load_version(spark, version)
+    else:
+        stored = model_store.load_model(spark, model_location)
     return scored(stored.forest, prepared_rows)
 
 
@@ -170,7 +175,8 @@ def run_click_prediction(
     job = ClickJob(output, work_dir, model_location)
     job.prepared = prepare(spark, impressions, work_dir)
     job.model_path = train(spark, job.prepared, model_location, work_dir, seed)
-    rows = score_prepared(spark, job.prepared.table(spark), model_location)
+    # Score with the version this run trained, even if a newer one appeared since.
+    rows = score_prepared(spark, job.prepared.table(spark), model_location, job.model_path)
     export(spark, rows, output, resume=resume)
     return job
 
@@ -184,6 +190,6 @@ def scored_training_rows(spark: SparkSession, impressions: DataFrame, work_dir:
     work_dir = work_dir or storage.scratch_dir(spark, "click-job")
     prepared = prepare(spark, impressions, work_dir)
     location = f"{work_dir}/model"
-    train(spark, prepared, location, work_dir, seed)
-    return score_prepared(spark, prepared.table(spark), location)
+    version = train(spark, prepared, location, work_dir, seed)
+    return score_prepared(spark, prepared.table(spark), location, version)
 

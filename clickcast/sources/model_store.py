@@ -76,10 +76,9 @@ def latest_path(spark: SparkSession, location: str) -> str:
     return f"{location}/{versions[-1]}"
 
 
-def load_model(spark: SparkSession, location: str) -> StoredModel:
-    """The newest committed model version at ``location``."""
-    path = latest_path(spark, location)
-    version = path.rsplit("/", 1)[1]
+def load_version(spark: SparkSession, path: str) -> StoredModel:
+    """One committed model version, by its path."""
+    location, version = path.rstrip("/").rsplit("/", 1)
     manifest = json.loads(storage.read_marker(spark, f"{location}/{version}{_MARK}"))
     forest = RandomForestClassificationModel.load(f"{path}/forest")
     dictionaries = spark.read.parquet(f"{path}/dictionaries")
@@ -88,6 +87,11 @@ def load_model(spark: SparkSession, location: str) -> StoredModel:
     )
 
 
+def load_model(spark: SparkSession, location: str) -> StoredModel:
+    """The newest committed model version at ``location``."""
+    return load_version(spark, latest_path(spark, location))
+
+
 def stored_dictionaries(spark: SparkSession, location: str) -> DataFrame:
     """The dictionary rows of the newest committed version."""
     return spark.read.parquet(f"{latest_path(spark, location)}/dictionaries").select(

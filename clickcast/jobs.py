@@ -182,7 +182,7 @@ def encode_unseen_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bid requests encoded with the impression dictionaries; unseen values get index k."""
     dictionaries = build_dictionaries(_cleaned(spark, tables_dir))
     encoded = requests.encode_requests(
-        read_table(spark, tables_dir, BID_REQUESTS), dictionaries.checkpoint(eager=True)
+        read_table(spark, tables_dir, BID_REQUESTS), storage.materialize(dictionaries, "dictionaries")
     )
     return encoded.select("impid", *FEATURE_COLUMNS, *[index_column(c) for c in FEATURE_COLUMNS])
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.operators.ordered import running_totals
-from clickcast.sources.storage import shared_root
+from clickcast.sources.storage import materialize
 
 # Relative rank error of the approximate cuts (Spark's default for quantiles).
 DEFAULT_RELATIVE_ERROR = 0.001
@@ -69,13 +69,12 @@ def exact_median_cut(df: DataFrame, column: str) -> DataFrame:
     are taken in value order across partitions, and the first value whose
     running total reaches ceil(n/2) is the cut. NULL values are not counted.
     """
-    shared_root(df.sparkSession)
-    counts = (
+    counts = materialize(
         df.select(F.col(column).alias("v"))
         .filter(F.col("v").isNotNull())
         .groupBy("v")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .checkpoint(eager=True)
+        .agg(F.count(F.lit(1)).alias("c")),
+        "value-counts",
     )
     n = counts.agg(F.sum("c")).first()[0] or 0
     k = math.ceil(n / 2)

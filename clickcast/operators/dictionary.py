@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clickcast.operators.ordered import partitions_for
 from clickcast.schema import FEATURE_COLUMNS, index_column
-from clickcast.sources.storage import shared_root
+from clickcast.sources.storage import materialize as materialize_table
 
 DICTIONARY_COLUMNS = ("column_name", "value", "count", "index")
 
@@ -106,14 +106,13 @@ def build_dictionaries(
 ) -> DataFrame:
     """Dictionaries of ``columns``: column_name, value, count, index.
 
-    With ``materialize`` the counts are checkpointed to the session's shared
-    checkpoint folder before ranking, which cuts the lineage and keeps the
-    ranking stable if an executor is lost.
+    With ``materialize`` the counts are written to the session's shared folder
+    before ranking, which cuts the lineage and keeps the ranking stable if an
+    executor is lost.
     """
     counts = value_counts(df, columns)
     if materialize:
-        shared_root(counts.sparkSession)
-        counts = counts.checkpoint(eager=True)
+        counts = materialize_table(counts, "value-counts")
     return rank_by_count(counts)
 
 

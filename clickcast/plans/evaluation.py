@@ -74,26 +74,27 @@ def holdout(
     One row: train_rows, test_rows, cut_time, test_labelled, accuracy,
     majority_share, precision, recall, area_under_roc, area_under_pr, log_loss.
     """
-    storage.shared_root(spark)
     cleaned = clean_impressions(impressions.select(*IMPRESSION_COLUMNS)).withColumn("_t", event_seconds())
     timed = cleaned.filter(F.col("_t").isNotNull())
     row = timed.agg(F.percentile_approx("_t", train_share, 1000).alias("c")).first()
     cut_time = int(row["c"]) if row and row["c"] is not None else 0
     earlier = timed.filter(F.col("_t") < F.lit(cut_time))
     later = timed.filter(F.col("_t") >= F.lit(cut_time))
-    dictionaries = build_dictionaries(earlier).checkpoint(eager=True)
+    dictionaries = storage.materialize(build_dictionaries(earlier), "holdout-dictionaries")
     sizes = dictionary_sizes(dictionaries)
     # Only the two columns the forest reads are materialized for its passes.
-    train_rows = (
-        encode_features(earlier, dictionaries, sizes, None)
-        .select("features", "labelIndex")
-        .checkpoint(eager=True)
+    train_rows = storage.materialize(
+        encode_features(earlier, dictionaries, sizes, None).select("features", "labelIndex"),
+        "holdout-training",
     )
     forest = train_forest(train_rows, seed=seed)
     test_rows = encode_features(later, dictionaries, sizes, None, handle_unseen="keep")
-    result = scored(forest, test_rows).filter(F.col("label").isNotNull()).select(
-        "label", "labelIndex", "rawPrediction", "prediction", "click_probability"
-    ).checkpoint(eager=True)
+    result = storage.materialize(
+        scored(forest, test_rows)
+        .filter(F.col("label").isNotNull())
+        .select("label", "labelIndex", "rawPrediction", "prediction", "click_probability"),
+        "holdout-scores",
+    )
     n_train = train_rows.count()
     evaluator = BinaryClassificationEvaluator(labelCol="labelIndex", rawPredictionCol="rawPrediction")
     labelled = result.count()

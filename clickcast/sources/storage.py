@@ -100,3 +100,16 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root (not created yet)."""
     return f"{shared_root(spark)}/clickcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared root and return it read back.
+
+    Cuts the lineage like a checkpoint, but computes ``df`` once (an eager
+    checkpoint runs its plan twice: once to count, once to write), and the
+    written table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

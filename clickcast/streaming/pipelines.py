@@ -195,4 +195,4 @@ def latest_counts(spark: SparkSession, counts_table: str) -> DataFrame:
 
 def current_dictionaries(spark: SparkSession, counts_table: str) -> DataFrame:
     """The dictionaries as of the latest batch, ranked."""
-    return rank_by_count(latest_counts(spark, counts_table).checkpoint(eager=True))
+    return rank_by_count(storage.materialize(latest_counts(spark, counts_table), "current-counts"))

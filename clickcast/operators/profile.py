@@ -122,13 +122,16 @@ def click_rate_by_category(cleaned: DataFrame, columns: Sequence[str] = FEATURE_
 def feature_cardinality(
     cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, limit: int = CATEGORY_LIMIT
 ) -> DataFrame:
-    """Per feature: distinct cleaned values, and whether they fit min(limit, rows)."""
-    rows = cleaned.count()
-    bound = min(limit, rows)
-    distinct = value_counts(cleaned, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_values")
+    """Per feature: distinct cleaned values, and whether they fit min(limit, rows).
+
+    One aggregation: a column's value counts add up to the number of rows.
+    """
+    per_column = value_counts(cleaned, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
+        F.sum("count").alias("_rows"),
     )
-    return distinct.withColumn("fits", F.col("distinct_values") <= F.lit(bound))
+    bound = F.least(F.lit(limit).cast("bigint"), F.col("_rows"))
+    return per_column.select("column_name", "distinct_values", (F.col("distinct_values") <= bound).alias("fits"))
 
 
 def missing_label_rows(impressions: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.operators.ordered import partitions_for
+from clickcast.operators.ordered import ROWS_PER_PARTITION, partitions_for
 from clickcast.schema import FEATURE_COLUMNS, index_column
 from clickcast.sources.storage import materialize as materialize_table
 
@@ -116,6 +116,18 @@ def build_dictionaries(
     return rank_by_count(counts)
 
 
+def build_dictionaries_with_sizes(
+    df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS
+) -> tuple[DataFrame, dict[str, int]]:
+    """Dictionaries and their sizes, counting the distinct values only once."""
+    counts = materialize_table(value_counts(df, columns), "value-counts")
+    sizes = dictionary_sizes(counts)
+    rows = sum(sizes.values())
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(limit, -(-rows // ROWS_PER_PARTITION)))
+    return rank_by_count(counts, partitions), sizes
+
+
 def dictionary_sizes(dictionaries: DataFrame) -> dict[str, int]:
     """Number of values per column (one small row per column reaches the driver)."""
     rows = dictionaries.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -28,11 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcast.functions.cleaning import clean_impressions
 from clickcast.functions.encoding import boolean_as_number
 from clickcast.operators.buckets import bucket_of, quantile_cuts
-from clickcast.operators.dictionary import (
-    build_dictionaries,
-    dictionary_sizes,
-    encode_with_dictionaries,
-)
+from clickcast.operators.dictionary import build_dictionaries_with_sizes, encode_with_dictionaries
 from clickcast.operators.features import assemble_features
 from clickcast.operators.forest import LABEL_INDEX, DEFAULT_SEED, scored, train_forest
 from clickcast.operators.result import project_result
@@ -76,9 +72,9 @@ def encode_features(
 def fit_encoding(cleaned: DataFrame, dictionaries_path: str) -> tuple[DataFrame, dict[str, int], float | None]:
     """Build and write the dictionaries of cleaned impressions; find the bid-floor cut."""
     spark = cleaned.sparkSession
-    build_dictionaries(cleaned).write.parquet(dictionaries_path)
+    ranked, sizes = build_dictionaries_with_sizes(cleaned)
+    ranked.write.parquet(dictionaries_path)
     dictionaries = spark.read.parquet(dictionaries_path)
-    sizes = dictionary_sizes(dictionaries)
     cuts = quantile_cuts(cleaned, "bidfloor", 2)
     return dictionaries, sizes, (cuts[0] if cuts else None)
 

@@ -78,7 +78,10 @@ def ingest_impression_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed impression rows with their source and line number; bad lines are quarantined."""
     work = storage.scratch_dir(spark, "ingest")
     json_lines.ingest(
-        read_table(spark, tables_dir, IMPRESSION_LINES), f"{work}/typed", f"{work}/quarantine"
+        read_table(spark, tables_dir, IMPRESSION_LINES),
+        f"{work}/typed",
+        f"{work}/quarantine",
+        report_path=f"{work}/report",
     )
     return spark.read.parquet(f"{work}/typed")
 

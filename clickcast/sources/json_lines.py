@@ -178,12 +178,14 @@ def ingest(
     quarantine_path: str,
     keys: Iterable[str] = ("source", "line_no"),
     line: str = "line",
+    report_path: str | None = None,
 ) -> IngestReport:
     """Write typed rows and quarantined lines as two Parquet tables; count valid, quarantined, blank.
 
     Typed rows carry ``keys`` and the 15 declared fields; quarantined lines
     carry ``keys`` and the line's text. Both tables come from one parse of the
-    lines, kept in memory or on local disk until both are written.
+    lines, kept in memory or on local disk until both are written. With
+    ``report_path`` the three counts are also written there as a one-row table.
     """
     keys = list(keys)
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
@@ -197,7 +199,13 @@ def ingest(
         quarantined = spark.read.parquet(quarantine_path).count()
     finally:
         parsed.unpersist()
-    return IngestReport(valid, quarantined, blank.count())
+    report = IngestReport(valid, quarantined, blank.count())
+    if report_path is not None:
+        lines.sparkSession.createDataFrame(
+            [(report.valid, report.quarantined, report.blank)],
+            "valid bigint, quarantined bigint, blank bigint",
+        ).coalesce(1).write.parquet(report_path)
+    return report
 
 
 def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") -> DataFrame:

@@ -51,8 +51,10 @@ def test_typed_reading_and_quarantine(spark):
 
 
 def test_ingest_counts_every_line(spark, scratch):
-    report = json_lines.ingest(_lines(spark), f"{scratch}/typed", f"{scratch}/bad")
+    report = json_lines.ingest(_lines(spark), f"{scratch}/typed", f"{scratch}/bad", report_path=f"{scratch}/report")
     kinds = [k for _, k in LINES]
+    written = spark.read.parquet(f"{scratch}/report").first()
+    assert (written.valid, written.quarantined, written.blank) == (report.valid, report.quarantined, report.blank)
     assert (report.valid, report.quarantined, report.blank) == (
         kinds.count("fits"), kinds.count("bad"), kinds.count("blank")
     )

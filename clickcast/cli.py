@@ -36,7 +36,9 @@ def read_input(spark: SparkSession, path: str, fmt: str, work_dir: str) -> DataF
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )
-    report = json_lines.ingest(lines, f"{work_dir}/typed", f"{work_dir}/quarantine")
+    report = json_lines.ingest(
+        lines, f"{work_dir}/typed", f"{work_dir}/quarantine", report_path=f"{work_dir}/report"
+    )
     print(
         f"lines: {report.valid} typed, {report.quarantined} quarantined, {report.blank} blank",
         file=sys.stderr,

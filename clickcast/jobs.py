@@ -317,7 +317,12 @@ def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_prediction_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job from raw JSON lines: ingest with quarantine, then train, score and export."""
     work = storage.scratch_dir(spark, "from-lines")
-    json_lines.ingest(read_table(spark, tables_dir, IMPRESSION_LINES), f"{work}/typed", f"{work}/quarantine")
+    json_lines.ingest(
+        read_table(spark, tables_dir, IMPRESSION_LINES),
+        f"{work}/typed",
+        f"{work}/quarantine",
+        report_path=f"{work}/report",
+    )
     typed = spark.read.parquet(f"{work}/typed").select(*IMPRESSION_COLUMNS)
     job = click_job.run_click_prediction(spark, typed, f"{work}/predictions", work_dir=f"{work}/job")
     return job.result(spark)

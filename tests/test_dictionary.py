@@ -90,3 +90,13 @@ def test_unseen_values(spark):
     assert meta["type"] == "nominal" and meta["num_vals"] == 3
     with pytest.raises(Exception):
         encode_with_dictionaries(new, dictionaries, ["x"], handle_unseen="error").collect()
+
+
+def test_large_dictionary_path_keeps_unseen_values(spark):
+    train = spark.createDataFrame([("hot",)] * 30 + [("warm",)] * 5 + [(f"rare{i}",) for i in range(10)], "x string")
+    dictionaries = build_dictionaries(train, ["x"])
+    new = spark.createDataFrame([("hot",), ("rare3",), ("never",), ("never",)], "x string")
+    split = encode_with_dictionaries(new, dictionaries, ["x"], handle_unseen="keep", broadcast_max_rows=1)
+    whole = encode_with_dictionaries(new, dictionaries, ["x"], handle_unseen="keep")
+    assert sorted((r.x, r.xIndex) for r in split.collect()) == sorted((r.x, r.xIndex) for r in whole.collect())
+    assert {r.x: r.xIndex for r in split.collect()}["never"] == 12.0

@@ -89,9 +89,20 @@ def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepa
     attempt = uuid.uuid4().hex[:12]
     path = f"{work_dir}/prepared-{attempt}"
     dictionaries_path = f"{work_dir}/dictionaries-{attempt}"
-    cleaned = clean_impressions(spread(impressions.select(*IMPRESSION_COLUMNS)))
-    dictionaries, sizes, cut = fit_encoding(cleaned, dictionaries_path)
-    encode_features(cleaned, dictionaries, sizes, cut).write.parquet(path)
+    base = impressions.select(*IMPRESSION_COLUMNS)
+    spread_base = spread(base)
+    cleaned = clean_impressions(spread_base)
+    # Input that had to be spread (one file, one partition) is shuffled once
+    # and kept for the three passes below instead of being re-read each time.
+    kept = spread_base is not base
+    if kept:
+        cleaned = cleaned.persist()
+    try:
+        dictionaries, sizes, cut = fit_encoding(cleaned, dictionaries_path)
+        encode_features(cleaned, dictionaries, sizes, cut).write.parquet(path)
+    finally:
+        if kept:
+            cleaned.unpersist()
     info = {"path": path, "dictionaries": dictionaries_path, "sizes": sizes, "cut": cut}
     storage.write_marker(spark, marker, json.dumps(info))
     return Prepared(path, dictionaries_path, sizes, cut)

@@ -117,15 +117,26 @@ def build_dictionaries(
 
 
 def build_dictionaries_with_sizes(
-    df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS
-) -> tuple[DataFrame, dict[str, int]]:
-    """Dictionaries and their sizes, counting the distinct values only once."""
-    counts = materialize_table(value_counts(df, columns), "value-counts")
+    df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, also_count: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, int], dict[str, dict[str, int]]]:
+    """Dictionaries, their sizes, and the value counts of a few more columns, in one pass.
+
+    ``also_count`` names columns with a handful of values (a boolean label,
+    say) whose counts are wanted too; they ride along in the same aggregation
+    and come back as plain dictionaries instead of being ranked.
+    """
+    extra = list(also_count)
+    counts = materialize_table(value_counts(df, [*columns, *extra]), "value-counts")
+    extra_counts: dict[str, dict[str, int]] = {c: {} for c in extra}
+    if extra:
+        for r in counts.filter(F.col("column_name").isin(*extra)).collect():
+            extra_counts[r["column_name"]][r["value"]] = int(r["count"])
+        counts = counts.filter(~F.col("column_name").isin(*extra))
     sizes = dictionary_sizes(counts)
     rows = sum(sizes.values())
     limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(limit, -(-rows // ROWS_PER_PARTITION)))
-    return rank_by_count(counts, partitions), sizes
+    return rank_by_count(counts, partitions), sizes, extra_counts
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> dict[str, int]:

@@ -28,7 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcast.functions.cleaning import clean_impressions
 from clickcast.functions.encoding import boolean_as_number
 from clickcast.operators.buckets import bucket_of, quantile_cuts
-from clickcast.operators.dictionary import build_dictionaries_with_sizes, encode_with_dictionaries
+from clickcast.operators.dictionary import (
+    build_dictionaries_with_sizes,
+    encode_with_dictionaries,
+    nominal_metadata,
+)
 from clickcast.operators.features import assemble_features
 from clickcast.operators.forest import LABEL_INDEX, DEFAULT_SEED, scored, train_forest
 from clickcast.operators.result import project_result
@@ -45,6 +49,7 @@ class Prepared:
     dictionaries_path: str
     sizes: dict[str, int]
     bidfloor_cut: float | None
+    label_classes: int | None = None
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
@@ -59,24 +64,41 @@ def encode_features(
     sizes: dict[str, int],
     bidfloor_cut: float | None,
     handle_unseen: str = "error",
+    label_classes: int | None = None,
 ) -> DataFrame:
-    """Add the four indices, labelIndex, bidfloorIndex and the feature vector."""
+    """Add the four indices, labelIndex, bidfloorIndex and the feature vector.
+
+    ``label_classes``, when known, is recorded on labelIndex as class-count
+    metadata, which spares the forest a pass over the data to find it.
+    """
     out = encode_with_dictionaries(cleaned, dictionaries, FEATURE_COLUMNS, handle_unseen, sizes)
     if "label" in out.columns:
-        out = out.withColumn(LABEL_INDEX, boolean_as_number("label"))
+        label = boolean_as_number("label")
+        if label_classes is not None:
+            label = label.alias(LABEL_INDEX, metadata=nominal_metadata(LABEL_INDEX, label_classes))
+        out = out.withColumn(LABEL_INDEX, label)
     if bidfloor_cut is not None:
         out = out.withColumn("bidfloorIndex", bucket_of("bidfloor", [bidfloor_cut]))
     return assemble_features(out)
 
 
-def fit_encoding(cleaned: DataFrame, dictionaries_path: str) -> tuple[DataFrame, dict[str, int], float | None]:
-    """Build and write the dictionaries of cleaned impressions; find the bid-floor cut."""
+def fit_encoding(
+    cleaned: DataFrame, dictionaries_path: str
+) -> tuple[DataFrame, dict[str, int], float | None, int | None]:
+    """Build and write the dictionaries of cleaned impressions; find the bid-floor cut.
+
+    Also returns the number of label classes the forest will see: 2 when a
+    click occurs, 1 when every known label is false, None without labels.
+    The label is counted in the same aggregation as the dictionaries.
+    """
     spark = cleaned.sparkSession
-    ranked, sizes = build_dictionaries_with_sizes(cleaned)
+    ranked, sizes, extra = build_dictionaries_with_sizes(cleaned, also_count=["label"])
     ranked.write.parquet(dictionaries_path)
     dictionaries = spark.read.parquet(dictionaries_path)
     cuts = quantile_cuts(cleaned, "bidfloor", 2)
-    return dictionaries, sizes, (cuts[0] if cuts else None)
+    labels = extra["label"]
+    classes = (2 if labels.get("true") else 1) if labels else None
+    return dictionaries, sizes, (cuts[0] if cuts else None), classes
 
 
 def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepared:
@@ -84,7 +106,7 @@ def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepa
     marker = f"{work_dir}/prepared.committed"
     if storage.exists(spark, marker):
         info = json.loads(storage.read_marker(spark, marker))
-        return Prepared(info["path"], info["dictionaries"], info["sizes"], info["cut"])
+        return Prepared(info["path"], info["dictionaries"], info["sizes"], info["cut"], info.get("classes"))
     require_columns(impressions, IMPRESSION_COLUMNS)
     attempt = uuid.uuid4().hex[:12]
     path = f"{work_dir}/prepared-{attempt}"
@@ -98,14 +120,14 @@ def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepa
     if kept:
         cleaned = cleaned.persist()
     try:
-        dictionaries, sizes, cut = fit_encoding(cleaned, dictionaries_path)
-        encode_features(cleaned, dictionaries, sizes, cut).write.parquet(path)
+        dictionaries, sizes, cut, classes = fit_encoding(cleaned, dictionaries_path)
+        encode_features(cleaned, dictionaries, sizes, cut, label_classes=classes).write.parquet(path)
     finally:
         if kept:
             cleaned.unpersist()
-    info = {"path": path, "dictionaries": dictionaries_path, "sizes": sizes, "cut": cut}
+    info = {"path": path, "dictionaries": dictionaries_path, "sizes": sizes, "cut": cut, "classes": classes}
     storage.write_marker(spark, marker, json.dumps(info))
-    return Prepared(path, dictionaries_path, sizes, cut)
+    return Prepared(path, dictionaries_path, sizes, cut, classes)
 
 
 def train(

@@ -72,6 +72,6 @@ def components(links: DataFrame) -> DataFrame:
             break
     found = rounds.pop()
     while rounds:
-        upper = found.withColumnsRenamed({"node": "label", "label": "component"})
+        upper = found.select(F.col("node").alias("label"), F.col("label").alias("component"))
         found = rounds.pop().join(upper, "label", "left").select("node", F.coalesce("component", "label").alias("label"))
     return found.withColumnRenamed("label", "component")

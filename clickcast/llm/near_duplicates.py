@@ -170,7 +170,8 @@ def near_duplicates(
     block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
     members = groups.join(blocks, "component").select("node", "component", block.alias("own"), other.alias("other"))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    links = texts.join(members, texts.id == members.node).select(
+    # the members grow with the documents, so they are never broadcast
+    links = texts.join(members.hint("merge"), texts.id == members.node).select(
         "id", "text", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     ).groupBy("component", "low", "high").applyInArrow(_confirm(threshold), "a long, b long")
     linked = components(links).withColumnRenamed("node", "first")

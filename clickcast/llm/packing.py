@@ -25,8 +25,8 @@ from clickcast.sources.storage import materialize
 
 #: Words whose token ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
-#: Items that one task packs at a time.
-PACKED_AT_ONCE = 500_000
+#: Items that one task packs at a time, and bytes that these may take with all their columns.
+PACKED_AT_ONCE, PACKED_BYTES = 500_000, 64 << 20
 
 _remembered: dict[str, tuple[object, dict[bytes, bytes]]] = {}
 
@@ -129,14 +129,14 @@ def _pack_partitions(items: DataFrame, capacity: int, size_column: str, names: t
         return table, first + len(filled)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, waiting, rows = TaskContext.get().partitionId() << 36, [], 0
+        first, waiting, rows, size = TaskContext.get().partitionId() << 36, [], 0, 0
         for batch in batches:
             waiting.append(batch)
-            rows += len(batch)
-            if rows >= PACKED_AT_ONCE:
+            rows, size = rows + len(batch), size + batch.nbytes
+            if rows >= PACKED_AT_ONCE or size >= PACKED_BYTES:
                 table, first = packed(waiting, first)
                 yield from table.to_batches()
-                waiting, rows = [], 0
+                waiting, rows, size = [], 0, 0
         if rows:
             yield from packed(waiting, first)[0].to_batches()
 

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import decontamination, near_duplicates, packing, quality_classifier, url_filter
+from clickcast.llm import (
+    decontamination,
+    language,
+    line_duplicates,
+    line_labels,
+    near_duplicates,
+    ngram_model,
+    packing,
+    quality_classifier,
+    repeated_passages,
+    url_filter,
+)
 from clickcast.sources.tables import read_table
 
 
@@ -72,3 +83,53 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def content_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents consist of content rather than boilerplate, repetition or next to nothing."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    field = line_labels.train(documents, read_table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return line_labels.judge(documents, field).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("is_content")).alias("kept"), "content_share",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, and whether it could be told."""
+    found = language.identify(
+        read_table(spark, tables_dir, "documents"), "doc_id", "text", declared=F.col("lang"), host=F.col("source")
+    )
+    return found.withColumn("kept", F.col("language").isNotNull())
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page by its text, markup, address and host."""
+    pages = read_table(spark, tables_dir, "pages")
+    body = F.regexp_replace("html", "(?is)<(script|style)\\b.*?</\\1>|<!--.*?-->|<[^>]*>|&[#a-z0-9]+;", " ")
+    return language.identify(
+        pages.withColumn("body", body), "page_id", "body",
+        declared=F.regexp_extract("html", "(?i)<html[^>]*\\blang=[\"']?([a-z-]+)", 1),
+        address=language.address_code(F.col("url")), host=url_filter.split_url(F.col("url"))[0],
+    )
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that occur in an earlier document or place, which a corpus needs only once."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_with_lines_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents, with every line that the corpus repeats kept only where it comes first."""
+    return line_duplicates.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is by a language model of six sevenths of them."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), _fold(7) == 2
+    model = ngram_model.train(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )

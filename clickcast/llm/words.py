@@ -75,9 +75,12 @@ class Texts:
         first, last = edges[::2], edges[1::2]
         return first, last, np.searchsorted(first, self.starts)
 
-    def hashes(self, first: np.ndarray, last: np.ndarray, fold: bool = True) -> np.ndarray:
-        """64-bit hash of the bytes of each (non-empty) span; with ``fold``, A-Z are taken as a-z."""
+    def hashes(self, first: np.ndarray, last: np.ndarray, fold: bool = True, digits: bool = True) -> np.ndarray:
+        """64-bit hash of the bytes of each (non-empty) span; with ``fold``, A-Z are taken as a-z, without ``digits``, 1-9 as 0."""
         values = _FOLDED_VALUE if fold else _EXACT_VALUE
+        if not digits:
+            values = values.copy()
+            values[0x31:0x3A] = values[0x30]
         out = np.empty(len(first), np.uint64)
         done = 0
         while done < len(first):  # in steps, so that a long text needs no long table of powers

@@ -397,6 +397,17 @@ def click_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.click_rate_by_category(_cleaned(spark, tables_dir))
 
 
+def click_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed click rate of every cleaned feature value per hour of event time, to spot drift."""
+    return profile.click_rate_by_hour(_cleaned(spark, tables_dir))
+
+
+def unseen_request_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bid requests per hour whose values the stored dictionaries lack, to decide when to retrain."""
+    dictionaries = store_feature_dictionaries(spark, tables_dir)
+    return profile.unseen_share(clean_impressions(read_table(spark, tables_dir, BID_REQUESTS)), dictionaries)
+
+
 def feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned values per feature, and whether they fit the forest's category limit."""
     return profile.feature_cardinality(_cleaned(spark, tables_dir))

@@ -170,6 +170,23 @@ SELECT column_name, value, CAST(count(*) AS BIGINT) AS impressions,
 FROM stacked GROUP BY column_name, value
 """
 
+CLICK_RATE_BY_HOUR = f"""
+WITH {_CLEANED_CTE},
+timed AS (
+  SELECT *, CASE WHEN "timestamp" >= 100000000000 THEN "timestamp" // 1000 ELSE "timestamp" END AS second FROM cleaned
+),
+stacked AS (
+  SELECT second - second % 3600 AS hour_start, 'type' AS column_name, "type" AS value, label FROM timed
+  UNION ALL SELECT second - second % 3600, 'exchange', exchange, label FROM timed
+  UNION ALL SELECT second - second % 3600, 'os', os, label FROM timed
+  UNION ALL SELECT second - second % 3600, 'interests', interests, label FROM timed
+)
+SELECT CAST(hour_start AS BIGINT) AS hour_start, column_name, value, CAST(count(*) AS BIGINT) AS impressions,
+       CAST(count(label) AS BIGINT) AS labelled, CAST(coalesce(count_if(label), 0) AS BIGINT) AS clicks,
+       CASE WHEN count(label) > 0 THEN count_if(label) / count(label) END AS click_rate
+FROM stacked GROUP BY hour_start, column_name, value
+"""
+
 FEATURE_CARDINALITY = f"""
 WITH {_DICTIONARIES_CTE}
 SELECT column_name, CAST(count(*) AS BIGINT) AS distinct_values,

@@ -25,7 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.operators.ordered import ROWS_PER_PARTITION, partitions_for
 from clickcast.schema import FEATURE_COLUMNS, index_column
 from clickcast.sources.storage import materialize as materialize_table
 
@@ -68,21 +67,23 @@ def rank_by_count(counts: DataFrame, partitions: int | None = None) -> DataFrame
     """Add ``index``: 0-based rank per column_name by falling count, then value.
 
     ``counts`` holds distinct (column_name, value) pairs with their ``count``.
-    It should be materialized (checkpointed or read from storage) so that the
-    range partitioning below is sampled from stable input.
+    The ordered rows are written once, with their partition and place: a range
+    shuffle planned a second time may sample other boundaries, and its offsets
+    would then belong to other rows.
     """
-    n = partitions or partitions_for(counts)
     order = [F.col("column_name"), F.col("count").desc(), F.col("_key")]
     ordered = (
         counts.withColumn("_key", _utf16_key(F.col("value")))
-        .repartitionByRange(n, *order)
+        .repartitionByRange(*([partitions] if partitions else []), *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_pos",
             F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
         )
+        .drop("_key")
     )
+    ordered = materialize_table(ordered, "ordered-counts")
     # Per partition and column: how many values, and where they start.
     spans = ordered.groupBy("_part", "column_name").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
@@ -133,10 +134,7 @@ def build_dictionaries_with_sizes(
             extra_counts[r["column_name"]][r["value"]] = int(r["count"])
         counts = counts.filter(~F.col("column_name").isin(*extra))
     sizes = dictionary_sizes(counts)
-    rows = sum(sizes.values())
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(limit, -(-rows // ROWS_PER_PARTITION)))
-    return rank_by_count(counts, partitions), sizes, extra_counts
+    return rank_by_count(counts), sizes, extra_counts
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> dict[str, int]:

@@ -56,8 +56,24 @@ def train_forest(prepared: DataFrame, seed: int = DEFAULT_SEED, **overrides) ->
 
     Fails when no row has a label. The class count comes from the labels seen:
     two when a click occurs, one when every label is false.
+
+    There is a bin for every category, however many there are. The learner also
+    wants at least as many rows as categories; fewer are repeated equally often,
+    which leaves their shares as they are.
     """
-    return forest_classifier(seed, **overrides).fit(training_rows(prepared))
+    rows, categories = training_rows(prepared), category_limit(prepared)
+    known = training_rows(prepared).limit(categories).count()
+    if 0 < known < categories:
+        times = -(-categories // known)
+        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("_copy")
+    settings = {"maxBins": max(FOREST_SETTINGS["maxBins"], categories), **overrides}
+    return forest_classifier(seed, **settings).fit(rows)
+
+
+def category_limit(prepared: DataFrame) -> int:
+    """The largest number of categories of any feature, from the feature vector's metadata (0 if it has none)."""
+    groups = prepared.schema[FEATURES].metadata.get("ml_attr", {}).get("attrs", {})
+    return max((int(a.get("num_vals", 0)) for group in groups.values() for a in group), default=0)
 
 
 def scored(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:

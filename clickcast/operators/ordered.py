@@ -6,24 +6,12 @@ own running total, and a table with one row per partition supplies the offsets.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Rows per partition when ordering a materialized table of counts.
-ROWS_PER_PARTITION = 200_000
-
-
-def partitions_for(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for ordering ``df``: enough for its size, at most the shuffle setting.
-
-    Counts ``df``, so it should be materialized already.
-    """
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, math.ceil(df.count() / rows_per_partition)))
+from clickcast.sources.storage import materialize
 
 
 def running_totals(
@@ -35,11 +23,11 @@ def running_totals(
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows up to and including this one.
 
-    ``order`` must order the rows totally (no ties), and ``df`` should be
-    materialized so that the range boundaries are sampled from stable input.
+    ``order`` must order the rows totally (no ties). The range-partitioned rows
+    are written once, so that totals and offsets come from the same partitions.
     """
-    n = partitions or partitions_for(df)
-    ordered = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ordered = df.repartitionByRange(*([partitions] if partitions else []), *order)
+    ordered = materialize(ordered.withColumn("_part", F.spark_partition_id()), "ordered")
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ordered.withColumn("_local", F.sum(weight).over(inside))
     totals = ordered.groupBy("_part").agg(F.sum(weight).alias("_t"))

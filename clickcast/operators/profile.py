@@ -96,8 +96,19 @@ def repeated_keys(df: DataFrame, key: str = "impid", columns: Sequence[str] | No
     return per_key.withColumn("conflicting", F.col("distinct_rows") > F.lit(1))
 
 
-def click_rate_by_category(cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Per feature value: impressions, labelled, clicks and click_rate (clicks / labelled)."""
+def event_hour(timestamp: Column) -> Column:
+    """First second of the UTC hour of an event time in epoch seconds or, from 1e11 on, milliseconds."""
+    seconds = F.when(timestamp >= 100_000_000_000, F.floor(timestamp / 1000)).otherwise(timestamp)
+    return (seconds - F.pmod(seconds, F.lit(3600))).cast("long")
+
+
+def click_rate_by_category(
+    cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per feature value: impressions, labelled, clicks and click_rate (clicks / labelled).
+
+    ``by`` names further columns to keep apart, such as the hour.
+    """
     entries = F.array(
         *[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.col("label").alias("label"))
@@ -105,8 +116,8 @@ def click_rate_by_category(cleaned: DataFrame, columns: Sequence[str] = FEATURE_
         ]
     )
     counts = (
-        cleaned.select(F.inline(entries))
-        .groupBy("column_name", "value")
+        cleaned.select(*by, F.inline(entries))
+        .groupBy(*by, "column_name", "value")
         .agg(
             F.count(F.lit(1)).alias("impressions"),
             F.count("label").alias("labelled"),
@@ -138,3 +149,24 @@ def missing_label_rows(impressions: DataFrame) -> DataFrame:
     """Rows the forest cannot learn from (NULL label), with ``reason``."""
     return impressions.filter(F.col("label").isNull()).withColumn("reason", F.lit("missing label"))
 
+
+
+def click_rate_by_hour(cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """The click rate of every feature value in every hour; rows without a timestamp have the hour NULL."""
+    return click_rate_by_category(cleaned.withColumn("hour_start", event_hour(F.col("timestamp"))), columns, ["hour_start"])
+
+
+def unseen_share(requests: DataFrame, dictionaries: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Per hour and feature: cleaned requests, those with a value missing from the dictionary, and their share.
+
+    Equal values are counted before they are looked up, so a frequent one costs a row an hour.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    counts = requests.select(event_hour(F.col("timestamp")).alias("hour_start"), F.inline(entries)).groupBy(
+        "hour_start", "column_name", "value"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    known = dictionaries.select("column_name", "value", F.lit(True).alias("known"))
+    sums = counts.join(known, ["column_name", "value"], "left").groupBy("hour_start", "column_name").agg(
+        F.sum("n").alias("requests"), F.sum(F.when(F.col("known"), 0).otherwise(F.col("n"))).alias("unseen")
+    )
+    return sums.withColumn("unseen_share", F.col("unseen") / F.col("requests"))

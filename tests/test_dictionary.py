@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickcast.operators.dictionary import (
     build_dictionaries,
@@ -100,3 +101,13 @@ def test_large_dictionary_path_keeps_unseen_values(spark):
     whole = encode_with_dictionaries(new, dictionaries, ["x"], handle_unseen="keep")
     assert sorted((r.x, r.xIndex) for r in split.collect()) == sorted((r.x, r.xIndex) for r in whole.collect())
     assert {r.x: r.xIndex for r in split.collect()}["never"] == 12.0
+
+
+def test_a_million_values_are_ranked_as_a_plain_sort_ranks_them(spark):
+    values = spark.range(1_000_000).select(
+        F.lit("interests").alias("column_name"), F.hex("id").alias("value"), (F.col("id") % 1000).alias("count")
+    )
+    ranked = rank_by_count(values, partitions=6).select("value", "index").toPandas()
+    plain = values.toPandas().sort_values(["count", "value"], ascending=[False, True]).value.tolist()
+    assert ranked.sort_values("index").value.tolist() == plain
+    assert ranked["index"].min() == 0 and ranked["index"].is_unique and ranked["index"].max() == 999_999

@@ -25,6 +25,7 @@ CASES = [
     (jobs.impression_profile, jobs_sql.COLUMN_PROFILE),
     (jobs.duplicate_impids, jobs_sql.REPEATED_IMPIDS),
     (jobs.click_rate_by_category, jobs_sql.CLICK_RATE_BY_VALUE),
+    (jobs.click_rate_by_hour, jobs_sql.CLICK_RATE_BY_HOUR),
     (jobs.feature_cardinality, jobs_sql.FEATURE_CARDINALITY),
     (stream_jobs.stream_category_counts, jobs_sql.FEATURE_DICTIONARIES),
     (stream_jobs.stream_clean_impressions, jobs_sql.CLEANED_IMPRESSIONS),

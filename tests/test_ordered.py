@@ -25,10 +25,17 @@ def test_running_totals_match_prefix_sums(spark, partitions):
     assert got == want
 
 
-def test_spread_only_touches_small_inputs(spark):
-    parallelism = spark.sparkContext.defaultParallelism
+def test_running_totals_keep_other_columns_apart(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("v"), F.lit(1).alias("w"), F.col("id").cast("string").alias("note"))
+    got = running_totals(rows, [F.col("v")], "w", partitions=7)
+    checked = got.agg(F.count("*").alias("n"), F.countDistinct("running").alias("different"), F.max("running").alias("most")).first()
+    assert tuple(checked) == (300_000, 300_000, 300_000)
+    # the order of the totals is that of the values
+    assert got.selectExpr("corr(double(v), double(running)) as c").first().c > 0.99
+
+
+def test_spread_acts_only_when_asked(spark):
     one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == parallelism
-    many = spark.range(100).repartition(parallelism + 3)
-    assert spread(many) is many
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+    assert spread(one) is one
+    assert sorted(r.id for r in spread(one, 5).collect()) == list(range(100))
+    assert spread(one, 5).rdd.getNumPartitions() == 5

@@ -19,6 +19,7 @@ names, so nothing a stopped attempt left behind is overwritten or deleted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -101,8 +102,11 @@ def fit_encoding(
     return dictionaries, sizes, (cuts[0] if cuts else None), classes
 
 
-def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepared:
-    """Stage 1: write the prepared table of ``impressions`` (or reuse a committed one)."""
+def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str, partitions: int | None = None) -> Prepared:
+    """Stage 1: write the prepared table of ``impressions`` (or reuse a committed one).
+
+    ``partitions`` deals the input over so many tasks first, for small files.
+    """
     marker = f"{work_dir}/prepared.committed"
     if storage.exists(spark, marker):
         info = json.loads(storage.read_marker(spark, marker))
@@ -112,19 +116,9 @@ def prepare(spark: SparkSession, impressions: DataFrame, work_dir: str) -> Prepa
     path = f"{work_dir}/prepared-{attempt}"
     dictionaries_path = f"{work_dir}/dictionaries-{attempt}"
     base = impressions.select(*IMPRESSION_COLUMNS)
-    spread_base = spread(base)
-    cleaned = clean_impressions(spread_base)
-    # Input that had to be spread (one file, one partition) is shuffled once
-    # and kept for the three passes below instead of being re-read each time.
-    kept = spread_base is not base
-    if kept:
-        cleaned = cleaned.persist()
-    try:
-        dictionaries, sizes, cut, classes = fit_encoding(cleaned, dictionaries_path)
-        encode_features(cleaned, dictionaries, sizes, cut, label_classes=classes).write.parquet(path)
-    finally:
-        if kept:
-            cleaned.unpersist()
+    cleaned = clean_impressions(spread(base, partitions))
+    dictionaries, sizes, cut, classes = fit_encoding(cleaned, dictionaries_path)
+    encode_features(cleaned, dictionaries, sizes, cut, label_classes=classes).write.parquet(path)
     info = {"path": path, "dictionaries": dictionaries_path, "sizes": sizes, "cut": cut, "classes": classes}
     storage.write_marker(spark, marker, json.dumps(info))
     return Prepared(path, dictionaries_path, sizes, cut, classes)
@@ -136,12 +130,16 @@ def train(
     model_location: str,
     work_dir: str,
     seed: int = DEFAULT_SEED,
+    **forest_settings,
 ) -> str:
-    """Stage 2: fit the forest and store it as a new model version (or reuse a committed one)."""
+    """Stage 2: fit the forest and store it as a new model version (or reuse a committed one).
+
+    ``forest_settings`` replace those of ``FOREST_SETTINGS``, such as ``numTrees``.
+    """
     marker = f"{work_dir}/trained.committed"
     if storage.exists(spark, marker):
         return storage.read_marker(spark, marker)
-    forest = train_forest(prepared.table(spark), seed=seed)
+    forest = train_forest(prepared.table(spark), seed=seed, **forest_settings)
     path = model_store.save_model(
         spark, model_location, forest, prepared.dictionaries(spark), prepared.bidfloor_cut, prepared.sizes
     )
@@ -160,12 +158,23 @@ def score_prepared(
     return scored(stored.forest, prepared_rows)
 
 
-def export(spark: SparkSession, scored_rows: DataFrame, output: str, resume: bool = False) -> str:
-    """Stage 4: write the 13-column result as one CSV file into the new folder ``output``."""
-    if resume and storage.exists(spark, output):
-        return output
-    csv_export.write_csv(project_result(scored_rows), output, single_file=True)
-    return output
+def export(scored_rows: DataFrame, output: str, single_file: bool = True) -> str:
+    """Stage 4: write the 13-column result as CSV into the new folder ``output``, as one file or one per partition."""
+    return csv_export.write_csv(project_result(scored_rows), output, single_file=single_file)
+
+
+def _claim(spark: SparkSession, work_dir: str, terms: dict, resume: bool) -> None:
+    """Record what a work folder is for; a used one is accepted only to resume the same job."""
+    marker = f"{work_dir}/job.committed"
+    stages = [f"{work_dir}/{stage}.committed" for stage in ("prepared", "trained")]
+    if not resume and any(storage.exists(spark, m) for m in (marker, *stages)):
+        raise FileExistsError(f"work folder holds another run; resume it or name a new one: {work_dir}")
+    if storage.exists(spark, marker):
+        before = json.loads(storage.read_marker(spark, marker))
+        if changed := sorted(k for k in terms if before.get(k) != terms[k]):
+            raise ValueError(f"work folder {work_dir} belongs to a run with another {', '.join(changed)}")
+    else:
+        storage.write_marker(spark, marker, json.dumps(terms))
 
 
 @dataclass
@@ -191,22 +200,36 @@ def run_click_prediction(
     model_location: str | None = None,
     seed: int = DEFAULT_SEED,
     resume: bool = False,
+    single_file: bool = True,
+    partitions: int | None = None,
+    **forest_settings,
 ) -> ClickJob:
-    """Train on ``impressions``, score the same rows with the stored model, export one CSV.
+    """Train on ``impressions``, score the same rows with the stored model, export them as CSV.
 
-    Refuses to start when ``output`` exists, unless ``resume`` is set and the
-    output is the finished result of an earlier attempt with this work folder.
+    Refuses to start when ``output`` exists or ``work_dir`` was used before. With
+    ``resume``, a stopped run with this work folder is continued instead, provided
+    that input files, seed, settings, model location and output are the same; an
+    existing output is then accepted if that run was about to finish it.
     """
-    if storage.exists(spark, output) and not resume:
-        raise FileExistsError(f"output folder already exists: {output}")
     work_dir = work_dir or storage.scratch_dir(spark, "click-job")
     model_location = model_location or f"{work_dir}/model"
+    started = f"{work_dir}/exporting.committed"
+    if storage.exists(spark, output) and not (resume and storage.exists(spark, started)):
+        raise FileExistsError(f"output folder already exists: {output}")
+    files = hashlib.sha256("\n".join(sorted(impressions.inputFiles())).encode()).hexdigest()
+    _claim(spark, work_dir, {
+        "input": files, "seed": seed, "settings": forest_settings, "model": model_location, "output": output,
+    }, resume)
     job = ClickJob(output, work_dir, model_location)
-    job.prepared = prepare(spark, impressions, work_dir)
-    job.model_path = train(spark, job.prepared, model_location, work_dir, seed)
+    job.prepared = prepare(spark, impressions, work_dir, partitions)
+    job.model_path = train(spark, job.prepared, model_location, work_dir, seed, **forest_settings)
+    if storage.exists(spark, output):
+        return job
     # Score with the version this run trained, even if a newer one appeared since.
     rows = score_prepared(spark, job.prepared.table(spark), model_location, job.model_path)
-    export(spark, rows, output, resume=resume)
+    if not storage.exists(spark, started):
+        storage.write_marker(spark, started, output)
+    export(rows, output, single_file)
     return job
 
 

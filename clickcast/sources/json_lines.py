@@ -8,10 +8,10 @@ A line is classified in the JVM, without Python:
 * corrupt  anything else: broken or truncated text, a trailing comma, two
            values on one line, a bare ``null``, an array, a string, ...
 
-"Exactly one object" is tested by parsing the line wrapped in brackets as a
-JSON array: the wrap turns two concatenated objects into invalid JSON and two
-comma-separated ones into an array of two, which a plain parse of the line
-would silently cut to the first object.
+"Exactly one object" is tested by parsing the line as the first of two elements
+of a JSON array, the second being a marker. Two objects on a line then give
+invalid JSON or more elements, and text after a closing bracket hides the marker;
+a plain parse of the line would silently cut all these to the first object.
 
 Typed reading uses the declared 15-field schema (``from_json``), plus a check
 of each field's JSON kind, since the text fields accept only strings and
@@ -23,25 +23,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcast.schema import IMPRESSION_SCHEMA
 from clickcast.sources import storage
-from clickcast.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 _BLANK = r"^[ \t\r\n]*$"
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
-_JSON_OPTIONS = {"allowSingleQuotes": "true"}
+_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+_LAST = "the line ends here"
 
 # JSON kinds reported for a value, from the variant type Spark parses it into.
 KINDS = ("string", "integer", "decimal", "boolean", "null", "array", "object")
 
 
 def _wrapped(line: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<variant>", _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_LAST}"]')), "array<variant>", _JSON_OPTIONS)
 
 
 def is_blank(line: Column) -> Column:
@@ -58,7 +58,8 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     expression, which would parse every line twice.
     """
     parsed = F.col("_parsed")
-    is_object = (F.size(parsed) == F.lit(1)) & F.col(line).rlike(_OPENS_OBJECT)
+    ends = F.variant_get(F.get(parsed, 1), "$", "string") == F.lit(_LAST)
+    is_object = (F.size(parsed) == F.lit(2)) & ends & F.col(line).rlike(_OPENS_OBJECT)
     kind = (
         F.when(is_blank(F.col(line)), F.lit("blank"))
         .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
@@ -183,23 +184,21 @@ def ingest(
     """Write typed rows and quarantined lines as two Parquet tables; count valid, quarantined, blank.
 
     Typed rows carry ``keys`` and the 15 declared fields; quarantined lines
-    carry ``keys`` and the line's text. Both tables come from one parse of the
-    lines, kept in memory or on local disk until both are written. With
-    ``report_path`` the three counts are also written there as a one-row table.
+    carry ``keys`` and the line's text. The lines are read and parsed once, into a
+    table in the shared folder from which both are written. With ``report_path``
+    the three counts are also written there as a one-row table.
     """
     keys = list(keys)
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
-    blank = lines.filter(is_blank(F.col(line)))
-    parsed = parse_typed(spread(lines.select(*keys, line)), line).persist()
-    try:
-        parsed.filter(F.col("_fits")).select(*keys, *names).write.parquet(typed_path)
-        parsed.filter(~F.col("_fits")).select(*keys, F.col(line)).write.parquet(quarantine_path)
-        spark = lines.sparkSession
-        valid = spark.read.parquet(typed_path).count()
-        quarantined = spark.read.parquet(quarantine_path).count()
-    finally:
-        parsed.unpersist()
-    report = IngestReport(valid, quarantined, blank.count())
+    seen = Observation()
+    counted = lines.select(*keys, line).observe(seen, F.count_if(is_blank(F.col(line))).alias("blank"))
+    # the text of a line that fits is no longer needed
+    text = F.when(~F.col("_fits"), F.col(line)).alias(line)
+    parsed = storage.materialize(parse_typed(counted, line).select(*keys, *names, text, "_fits"), "parsed-lines")
+    parsed.filter(F.col("_fits")).select(*keys, *names).write.parquet(typed_path)
+    parsed.filter(~F.col("_fits")).select(*keys, F.col(line)).write.parquet(quarantine_path)
+    counts = parsed.agg(F.count_if("_fits").alias("valid"), F.count_if(~F.col("_fits")).alias("bad")).first()
+    report = IngestReport(counts["valid"], counts["bad"], seen.get["blank"])
     if report_path is not None:
         lines.sparkSession.createDataFrame(
             [(report.valid, report.quarantined, report.blank)],
@@ -217,7 +216,7 @@ def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") ->
     one per key seen, in ascending name order. Corrupt lines have NULL fields
     and their text in ``_corrupt_record``.
     """
-    classified = classify(spread(lines.select(line)).filter(~is_blank(F.col(line))), line)
+    classified = classify(lines.select(line).filter(~is_blank(F.col(line))), line)
     folder = storage.scratch_dir(spark, "json-lines")
     classified.filter(F.col("_kind") == F.lit("object")).select(F.col(line).alias("value")).write.text(folder)
     inferred = spark.read.options(**_JSON_OPTIONS).json(folder).schema

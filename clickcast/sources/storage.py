@@ -54,13 +54,17 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if it already exists."""
-    fs, p = _path(spark, path)
+    """Create a small text file, which appears with all of its text; fails if it already exists."""
+    folder, _, name = path.rpartition("/")
+    part = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
+    fs, p = _path(spark, part)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not rename(spark, part, path):
+        raise FileExistsError(f"file already exists: {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -27,15 +27,10 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows over ``partitions``, or leave them as they are.
 
-    A single small file arrives as one partition, which would run every later
-    step in one task. Such input is repartitioned round-robin (deterministic
-    on retry); an input that already has enough partitions passes unchanged,
-    so large tables are never shuffled by this step.
+    Worth its shuffle for one small file that many cores are to work on; the
+    caller knows, so nothing is measured here.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(partitions) if partitions else df

@@ -16,6 +16,7 @@ after a restart adds nothing new.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +139,8 @@ def count_stream(
     partitioned by batch id. Every ``snapshot_every`` batches the latest count
     of every value is written as a new snapshot folder, so reading the current
     counts touches one snapshot and the few batches after it, however long the
-    stream has run.
+    stream has run. A batch that is replayed writes its snapshot anew, under
+    another name.
     """
     cleaned = clean_impressions(impressions.select(*IMPRESSION_COLUMNS))
     counts = stacked(cleaned, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
@@ -152,7 +154,9 @@ def count_stream(
             .parquet(f"{counts_table}/updates")
         )
         if batch_id > 0 and batch_id % snapshot_every == 0:
-            latest_counts(spark, counts_table).write.parquet(f"{counts_table}/snapshot-{batch_id:012d}")
+            latest_counts(spark, counts_table).write.parquet(
+                f"{counts_table}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+            )
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -173,7 +177,7 @@ def _latest_snapshot(spark: SparkSession, counts_table: str) -> tuple[str | None
     if not done:
         return None, -1
     name = max(done)
-    return f"{counts_table}/{name}", int(name.split("-", 1)[1])
+    return f"{counts_table}/{name}", int(name.split("-")[1])
 
 
 def latest_counts(spark: SparkSession, counts_table: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickcast.operators.forest import train_forest
@@ -41,3 +43,35 @@ def test_rerun_ignores_a_half_written_attempt(spark):
     result = job.result(spark)
     assert result.count() == 200
     assert result.filter(F.col("label") != F.col("interests").isin("t0", "t2", "t4")).count() == 0
+
+
+@pytest.mark.parametrize("rows,tokens,labelled", [(10, 10, 3), (60_000, 60_000, 60_000)])
+def test_any_number_of_categories_trains_and_scores_every_row(spark, rows, tokens, labelled):
+    impressions = _impressions(spark, rows, tokens)
+    row = F.row_number().over(Window.orderBy("impid"))
+    if labelled < rows:
+        impressions = impressions.withColumn("label", F.when(row <= labelled, F.col("label")))
+    job = click_job.run_click_prediction(spark, impressions, storage.scratch_dir(spark, "many"), numTrees=2)
+    result = job.result(spark)
+    assert result.count() == rows and result.where("label is null").count() == 0
+
+
+def test_a_used_work_folder_serves_only_its_own_run(spark):
+    work, seed = storage.scratch_dir(spark, "used"), 5
+    folder = storage.scratch_dir(spark, "input")
+    _impressions(spark, 60, 5).write.parquet(f"{folder}/a")
+    _impressions(spark, 90, 5).write.parquet(f"{folder}/b")
+    first, other = spark.read.parquet(f"{folder}/a"), spark.read.parquet(f"{folder}/b")
+    click_job.run_click_prediction(spark, first, f"{work}/out", work_dir=work, seed=seed, numTrees=2)
+    with pytest.raises(FileExistsError):
+        click_job.run_click_prediction(spark, other, f"{work}/new", work_dir=work, seed=seed, numTrees=2)
+    for rows, changed in ((other, {}), (first, {"seed": 6}), (first, {"numTrees": 3}), (first, {"model_location": f"{work}/else"})):
+        with pytest.raises(ValueError, match="another run|run with another"):
+            click_job.run_click_prediction(
+                spark, rows, f"{work}/out", work_dir=work, resume=True, **{"seed": seed, "numTrees": 2, **changed}
+            )
+    again = click_job.run_click_prediction(spark, first, f"{work}/out", work_dir=work, seed=seed, numTrees=2, resume=True)
+    assert again.result(spark).count() == 60
+    # a finished output of another run is not taken for this one's
+    with pytest.raises(FileExistsError):
+        click_job.run_click_prediction(spark, other, f"{work}/out", resume=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickcast.sources import json_lines
@@ -94,3 +95,9 @@ def test_valid_plus_quarantined_plus_blank_is_all(spark, scratch):
     lines = spark.read.parquet(f"{tables('odd')}/impression_lines.parquet")
     report = json_lines.ingest(lines, f"{scratch}/typed", f"{scratch}/bad")
     assert report.total == lines.count()
+
+
+@pytest.mark.parametrize("line", ['{"impid":"a"}] junk', '{"impid":"a"},{"impid":"b"}', '{"bidfloor":NaN}', '{"impid":"a"} "b"'])
+def test_more_or_other_than_one_object_is_corrupt(spark, line):
+    lines = spark.createDataFrame([("made-up", 1, line)], "source string, line_no long, line string")
+    assert json_lines.scan_typed(lines).first()["_corrupt_record"] == line

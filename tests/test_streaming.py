@@ -108,3 +108,13 @@ def test_score_stream_matches_batch_scoring(spark):
     expected = project_result(batch).select(*streamed.columns)
     assert streamed.count() == bids.count()
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_counts_survive_a_replayed_snapshot(spark, scratch):
+    for name in ("snapshot-000000000001-aa", "snapshot-000000000002-bb"):
+        spark.createDataFrame([("os", "ios", 5)], "column_name string, value string, count long").write.parquet(f"{scratch}/{name}")
+    # the replayed batch wrote its updates and its snapshot again; one attempt stopped half-way
+    storage.make_dirs(spark, f"{scratch}/snapshot-000000000003-cc")
+    later = spark.createDataFrame([("os", "ios", 7, 3), ("os", "ios", 7, 3), ("os", "ios", 5, 2)], "column_name string, value string, count long, batch_id int")
+    later.write.partitionBy("batch_id").parquet(f"{scratch}/updates")
+    assert [tuple(r) for r in pipelines.latest_counts(spark, scratch).collect()] == [("os", "ios", 7)]

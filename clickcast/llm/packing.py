@@ -23,8 +23,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from clickcast.llm.words import text_slices
 from clickcast.sources.storage import materialize
 
-#: Words whose token ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose token ids a worker remembers, and new ones that it encodes at a time.
+REMEMBERED_WORDS, ENCODED_WORDS = 200_000, 500
+#: Stands between words that are encoded together; words that hold it are encoded alone.
+_MARK = "\u00a7"
 #: Items that one task packs at a time, and bytes that these may take with all their columns.
 PACKED_AT_ONCE, PACKED_BYTES = 500_000, 64 << 20
 
@@ -42,6 +44,22 @@ def _encoder(definition: str):
     return _remembered[definition]
 
 
+def _word_ids(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids. Many words in one text take half the time of as many texts."""
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    alone = [w for w in words if _MARK.encode() in w or b"<|" in w or len(mark) != 1]
+    together = sorted(set(words).difference(alone)) if alone else words
+    for at in range(0, len(together), ENCODED_WORDS):
+        part = together[at : at + ENCODED_WORDS]
+        text = b" \xc2\xa7 ".join(part).decode()
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        marks = np.flatnonzero(ids == mark[0])
+        raw, starts, ends = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+        yield from zip(part, (raw[a:b] for a, b in zip(starts, ends, strict=True)), strict=True)
+    for word in alone:
+        yield word, np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def tokenize(
     documents: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1,
     id_column: str = "doc_id", text_column: str = "text",
@@ -63,22 +81,20 @@ def tokenize(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _encoder(definition.value)
         for batch in batches:
-            for texts in text_slices(batch.column(1), 8 << 20):
+            for texts in text_slices(batch.column(1)):
                 rows: list[tuple[int, int, int, int, bytes]] = []
                 raw, bounds = texts.data.tobytes(), texts.starts.tolist()
                 split = [raw[a:b].split() for a, b in zip(bounds, bounds[1:], strict=False)]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list(set().union(*split) - known.keys())
-                found = tokenizer.encode_batch_fast(
-                    [w.decode("utf-8", "replace") for w in new], add_special_tokens=False
-                )
-                known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+                new = [w for w in set().union(*split) if w not in known]
+                known.update(_word_ids(tokenizer, new))
                 for i, words in enumerate(split, texts.row):
                     ids = b"".join(map(known.__getitem__, words)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * length)):
                         part = ids[at : at + 4 * length]
                         rows.append((i, piece, at // 4, len(part) // 4, part))
+                if len(known) > REMEMBERED_WORDS:  # frequent words came early; the others are soon forgotten
+                    for word in new:
+                        del known[word]
                 row, piece, start, size, ids = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),

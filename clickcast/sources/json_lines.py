@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,21 +184,19 @@ def ingest(
     """Write typed rows and quarantined lines as two Parquet tables; count valid, quarantined, blank.
 
     Typed rows carry ``keys`` and the 15 declared fields; quarantined lines
-    carry ``keys`` and the line's text. The lines are read and parsed once, into a
+    carry ``keys`` and the line's text. The lines are parsed once, into a
     table in the shared folder from which both are written. With ``report_path``
     the three counts are also written there as a one-row table.
     """
     keys = list(keys)
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
-    seen = Observation()
-    counted = lines.select(*keys, line).observe(seen, F.count_if(is_blank(F.col(line))).alias("blank"))
     # the text of a line that fits is no longer needed
     text = F.when(~F.col("_fits"), F.col(line)).alias(line)
-    parsed = storage.materialize(parse_typed(counted, line).select(*keys, *names, text, "_fits"), "parsed-lines")
+    parsed = storage.materialize(parse_typed(lines.select(*keys, line), line).select(*keys, *names, text, "_fits"), "parsed-lines")
     parsed.filter(F.col("_fits")).select(*keys, *names).write.parquet(typed_path)
     parsed.filter(~F.col("_fits")).select(*keys, F.col(line)).write.parquet(quarantine_path)
     counts = parsed.agg(F.count_if("_fits").alias("valid"), F.count_if(~F.col("_fits")).alias("bad")).first()
-    report = IngestReport(counts["valid"], counts["bad"], seen.get["blank"])
+    report = IngestReport(counts["valid"], counts["bad"], lines.filter(is_blank(F.col(line))).count())
     if report_path is not None:
         lines.sparkSession.createDataFrame(
             [(report.valid, report.quarantined, report.blank)],

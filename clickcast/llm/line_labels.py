@@ -159,10 +159,13 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     Labels are 0 and 1; nulls teach nothing. Unless there are documents of both
     labels, the field takes every line for content.
     """
-    known = documents.select(id_column, text_column).join(labels.select(id_column, label_column), id_column).where(F.col(text_column).isNotNull())
+    texts = documents.select(id_column, text_column).where(F.col(text_column).isNotNull())
+    known, order = texts.select(id_column).join(labels.select(id_column, label_column), id_column), (F.xxhash64(id_column), id_column)
     sequences, good = [], []
     for label in (0, 1):
-        rows = known.where(F.col(label_column) == label).orderBy(F.xxhash64(id_column), id_column).limit(TAUGHT_DOCUMENTS)
+        # chosen by id alone, so that only these few documents' texts are moved
+        chosen = known.where(F.col(label_column) == label).orderBy(*order).limit(TAUGHT_DOCUMENTS).select(id_column).distinct()
+        rows = texts.join(F.broadcast(chosen), id_column).orderBy(*order).limit(TAUGHT_DOCUMENTS)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

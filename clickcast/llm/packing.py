@@ -10,7 +10,6 @@ per partition) move between machines in these rounds, never the documents.
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,45 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clickcast.llm.words import text_slices
+from clickcast.llm.tokens import load_tokenizer
+from clickcast.llm.words import text_lists
 from clickcast.sources.storage import materialize
 
-#: Words whose token ids a worker remembers, and new ones that it encodes at a time.
-REMEMBERED_WORDS, ENCODED_WORDS = 200_000, 500
-#: Stands between words that are encoded together; words that hold it are encoded alone.
-_MARK = "\u00a7"
 #: Items that one task packs at a time, and bytes that these may take with all their columns.
 PACKED_AT_ONCE, PACKED_BYTES = 500_000, 64 << 20
 
-_remembered: dict[str, tuple[object, dict[bytes, bytes]]] = {}
-
-
-def _encoder(definition: str):
-    """This worker's tokenizer and the ids of the words it has met, kept between tasks."""
-    from tokenizers import Tokenizer
-
-    if definition not in _remembered:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _remembered.clear()
-        _remembered[definition] = Tokenizer.from_str(definition), {}
-    return _remembered[definition]
-
-
-def _word_ids(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Each word with its ids. Many words in one text take half the time of as many texts."""
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
-    alone = [w for w in words if _MARK.encode() in w or b"<|" in w or len(mark) != 1]
-    together = sorted(set(words).difference(alone)) if alone else words
-    for at in range(0, len(together), ENCODED_WORDS):
-        part = together[at : at + ENCODED_WORDS]
-        text = b" \xc2\xa7 ".join(part).decode()
-        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        marks = np.flatnonzero(ids == mark[0])
-        raw, starts, ends = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
-        yield from zip(part, (raw[a:b] for a, b in zip(starts, ends, strict=True)), strict=True)
-    for word in alone:
-        yield word, np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
 
 def tokenize(
     documents: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1,
@@ -66,9 +33,6 @@ def tokenize(
 ) -> DataFrame:
     """Token ids of every document, closed by ``end_id`` and cut into pieces of at most ``length``.
 
-    The tokenizer must never join text across blanks, as any that splits its
-    input into words first. A worker then encodes each distinct word once.
-
     Returns the id column, ``piece`` (from 0), ``start`` (the document's ids
     before the piece), ``length`` and ``ids`` (little-endian unsigned 32-bit
     integers). A null or empty text gives one piece that holds only ``end_id``;
@@ -79,22 +43,15 @@ def tokenize(
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _encoder(definition.value)
+        tokenizer = load_tokenizer(definition.value)
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for first, texts in text_lists(batch.column(1)):
                 rows: list[tuple[int, int, int, int, bytes]] = []
-                raw, bounds = texts.data.tobytes(), texts.starts.tolist()
-                split = [raw[a:b].split() for a, b in zip(bounds, bounds[1:], strict=False)]
-                new = [w for w in set().union(*split) if w not in known]
-                known.update(_word_ids(tokenizer, new))
-                for i, words in enumerate(split, texts.row):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                for i, encoded in enumerate(tokenizer.encode(texts), first):
+                    ids = encoded.tobytes() + end
                     for piece, at in enumerate(range(0, len(ids), 4 * length)):
                         part = ids[at : at + 4 * length]
                         rows.append((i, piece, at // 4, len(part) // 4, part))
-                if len(known) > REMEMBERED_WORDS:  # frequent words came early; the others are soon forgotten
-                    for word in new:
-                        del known[word]
                 row, piece, start, size, ids = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
@@ -167,7 +124,10 @@ def pack(items: DataFrame, capacity: int = 4096, size_column: str = "length", fu
     names. Sequences filled to the share ``full`` are not merged further. A null
     size counts as 0; a size above ``capacity`` is an error. No items give no rows.
     """
-    items = items.drop("sequence_id", "offset")
+    names = [c for c in items.columns if c not in ("sequence_id", "offset")]
+    # columns go by their numbers here, so that none can clash with those added
+    items = items.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)))
+    size_column = f"c{names.index(size_column)}"
     own = ("_bin", "_place", "_filled")
     placed = materialize(_pack_partitions(items, capacity, size_column, own), "packed")
     left = placed.where((F.col("_place") == 0) & (F.col("_filled") < full * capacity) & (F.col("_filled") > 0))
@@ -196,11 +156,12 @@ def pack(items: DataFrame, capacity: int = 4096, size_column: str = "length", fu
             break
         left = step.where(F.col("_total") < full * capacity).groupBy(F.col("_into").alias("_part")).agg(F.max("_total").alias("_size"))
         left = materialize(left, "underfull")
+    given = [F.col(f"c{i}").alias(name) for i, name in enumerate(names)]
     if moved is None:
-        return placed.withColumnsRenamed({"_bin": "sequence_id", "_place": "offset"}).drop("_filled")
+        return placed.select(*given, F.col("_bin").alias("sequence_id"), F.col("_place").alias("offset"))
     moved = moved.withColumnRenamed("_part", "_bin")
     return placed.join(moved, "_bin", "left").select(
-        *items.columns,
+        *given,
         F.coalesce("_into", "_bin").alias("sequence_id"),
         (F.col("_place") + F.coalesce("_shift", F.lit(0))).alias("offset"),
     )

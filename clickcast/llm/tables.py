@@ -18,6 +18,7 @@ from clickcast.llm import (
     quality_classifier,
     repeated_passages,
     url_filter,
+    window_packing,
 )
 from clickcast.sources.tables import read_table
 
@@ -38,9 +39,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names, by default one of words."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +53,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def short_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training windows of 1024 tokens, with few documents cut and no padding."""
+    return window_packing.pack_windows(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), keep_ids=False
+    )
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is a passage of ten or more words of a benchmark item."""
     found = decontamination.find_passages(

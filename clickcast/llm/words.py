@@ -110,3 +110,16 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         np.cumsum([len(x) + 1 for x in part], out=starts[1:])
         yield Texts(row, np.frombuffer(b"\n" + b"\n".join(part) + b"\n", np.uint8), starts + 1)
         row = end
+
+
+def text_lists(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about ``limit`` characters together, with the first one's row; a null is an empty text."""
+    texts, size, first = [], 0, 0
+    for row, value in enumerate(column):
+        texts.append(value.as_py() or "")
+        size += len(texts[-1])
+        if size >= limit:
+            yield first, texts
+            texts, size, first = [], 0, row + 1
+    if texts:
+        yield first, texts

@@ -6,7 +6,7 @@ up the tree by going on from these states with its own digest and the siblings
 to the right, without hashing those to the left again.
 
 Rows form a tree for each group, in order of their ids, and the groups' roots a
-tree on top. Trees are cut into parts of nine levels, which tasks work on one by
+tree on top. Trees are cut into parts of seven levels, which tasks work on one by
 one, so no task holds more than a part, however many rows a group has.
 """
 
@@ -23,7 +23,7 @@ from clickcast.operators.ordered import running_totals
 from clickcast.sources.storage import materialize
 
 CHILDREN = 3
-LEVELS = 9
+LEVELS = 7
 PART = CHILDREN**LEVELS
 
 #: The siblings left and right of a node and its forebears, level by level.

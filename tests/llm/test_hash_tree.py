@@ -62,7 +62,7 @@ def test_small_groups_with_nulls(spark):
 
 def test_group_of_several_parts(spark):
     rows = spark.range(41_000).select("id", F.when(F.col("id") < 40_000, "large").otherwise("small").alias("group"), F.lit("v").alias("value"))
-    check(rows, [0, 19_682, 19_683, 39_999, 40_500])
+    check(rows, [0, 2186, 2187, 39_999, 40_500])
 
 
 def test_one_row_and_none(spark):

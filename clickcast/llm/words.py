@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Texts are looked at in slices of about so many bytes, whose arrays fit a core's cache.
+SLICE_BYTES = 1 << 18
 
 
 def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -97,15 +99,15 @@ class Texts:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Consecutive texts of about ``limit`` bytes together; a null is an empty text, a long text stays whole."""
-    values = column.cast(pa.binary() if column.type != pa.large_string() else pa.large_binary())
-    values = values.fill_null(b"").to_pylist()
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
     row = 0
-    while row < len(values):
+    while row < len(sizes):
         end, size = row, 0
-        while end < len(values) and (end == row or size + len(values[end]) <= limit):
-            size += len(values[end]) + 1
+        while end < len(sizes) and (end == row or size + sizes[end] <= limit):
+            size += sizes[end] + 1
             end += 1
-        part = values[row:end]
+        part = column.slice(row, end - row).cast(pa.binary() if column.type != pa.large_string() else pa.large_binary())
+        part = part.fill_null(b"").to_pylist()
         starts = np.zeros(len(part) + 1, np.int64)
         np.cumsum([len(x) + 1 for x in part], out=starts[1:])
         yield Texts(row, np.frombuffer(b"\n" + b"\n".join(part) + b"\n", np.uint8), starts + 1)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcast.functions.cleaning import (
     clean_impressions,
@@ -20,7 +21,8 @@ from clickcast.functions.cleaning import (
     first_free_interest,
 )
 from clickcast.functions.encoding import boolean_as_number
-from clickcast.operators import profile
+from clickcast.functions.event_time import event_day
+from clickcast.operators import history, profile
 from clickcast.operators.buckets import bucket_of, exact_median_cut, quantile_cuts
 from clickcast.operators.dictionary import build_dictionaries
 from clickcast.operators.features import as_array
@@ -33,9 +35,17 @@ from clickcast.operators.forest import (
     training_rows,
     tree_summary,
 )
+from clickcast.operators.result import project_result
 from clickcast.plans import click_job, evaluation, requests
-from clickcast.schema import FEATURE_COLUMNS, FILLED_TEXT_COLUMNS, IMPRESSION_COLUMNS, index_column
-from clickcast.sources import json_lines, model_store, storage
+from clickcast.schema import (
+    FEATURE_COLUMNS,
+    FILLED_TEXT_COLUMNS,
+    IMPRESSION_COLUMNS,
+    RESULT_COLUMNS,
+    RESULT_SCHEMA,
+    index_column,
+)
+from clickcast.sources import csv_export, json_lines, model_store, storage
 from clickcast.sources.tables import read_table
 
 IMPRESSIONS = "impressions"
@@ -314,6 +324,16 @@ def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_prediction(spark, tables_dir)
 
 
+def export_predictions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job's predictions, written in parallel into a folder for each day of event time and read back."""
+    scored_rows = _scored_training_rows(spark, tables_dir)
+    output = storage.scratch_dir(spark, "predictions-by-day")
+    result = project_result(scored_rows).withColumn("event_day", event_day())
+    csv_export.write_csv_by(result, output, "event_day", files=4)
+    day = T.StructField("event_day", T.DateType())
+    return csv_export.read_csv(spark, output, T.StructType([*RESULT_SCHEMA, day])).select("event_day", *RESULT_COLUMNS)
+
+
 def click_prediction_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job from raw JSON lines: ingest with quarantine, then train, score and export."""
     work = storage.scratch_dir(spark, "from-lines")
@@ -334,8 +354,7 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work}/predictions"
     impressions = _impressions(spark, tables_dir)
     # The first attempt gets as far as storing the model, then stops.
-    prepared = click_job.prepare(spark, impressions, f"{work}/job")
-    click_job.train(spark, prepared, f"{work}/job/model", f"{work}/job")
+    click_job.run_click_prediction(spark, impressions, output, work_dir=f"{work}/job", export_result=False)
     for _ in range(2):
         job = click_job.run_click_prediction(
             spark, impressions, output, work_dir=f"{work}/job", resume=True
@@ -356,6 +375,21 @@ def score_bid_requests_stored(spark: SparkSession, tables_dir: str) -> DataFrame
     return score_bid_requests(spark, tables_dir)
 
 
+def request_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ads each bid request's user had seen and clicked by then, to limit how often ads are shown."""
+    return history.past_impressions(read_table(spark, tables_dir, BID_REQUESTS), _impressions(spark, tables_dir))
+
+
+def latest_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each impression, so that records delivered again count once."""
+    return history.latest_rows(_impressions(spark, tables_dir), columns=IMPRESSION_COLUMNS)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, which end after half an hour without an ad: how long, how many ads, how soon a click."""
+    return history.sessions(_impressions(spark, tables_dir), gap_minutes=30)
+
+
 # --- measuring -----------------------------------------------------------------------
 
 
@@ -373,6 +407,11 @@ def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.confusion(_scored_training_rows(spark, tables_dir))
 
 
+def click_threshold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clicks each probability threshold would catch among the labelled impressions, and how precisely."""
+    return evaluation.thresholds(_scored_training_rows(spark, tables_dir))
+
+
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of a forest trained on earlier impressions, measured on later ones."""
     return evaluation.holdout(spark, _impressions(spark, tables_dir))

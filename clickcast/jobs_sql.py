@@ -193,3 +193,37 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS distinct_values,
        count(*) <= least(50000, (SELECT count(*) FROM impressions)) AS fits
 FROM dictionaries GROUP BY column_name
 """
+
+_EVENT_MILLIS = 'CASE WHEN "timestamp" >= 100000000000 THEN "timestamp" ELSE "timestamp" * 1000 END'
+
+# Per bid request: impressions of the same user before it, and those of them that were clicked.
+USER_HISTORY_BEFORE_REQUESTS = f"""
+WITH asked AS (SELECT row_number() OVER () AS n, *, {_EVENT_MILLIS} AS moment FROM bid_requests),
+     seen AS (SELECT "user", label, {_EVENT_MILLIS} AS moment FROM impressions),
+     past AS (
+        SELECT n, count(*) AS shown, count(*) FILTER (WHERE seen.label) AS clicked
+        FROM asked JOIN seen ON seen."user" = asked."user" AND seen.moment < asked.moment GROUP BY n)
+SELECT impid, "user", "timestamp",
+       CASE WHEN moment IS NOT NULL AND "user" IS NOT NULL THEN coalesce(shown, 0) END AS past_impressions,
+       CASE WHEN moment IS NOT NULL AND "user" IS NOT NULL THEN coalesce(clicked, 0) END AS past_clicks
+FROM asked LEFT JOIN past USING (n)
+"""
+
+# The latest row of each impression id (greatest values first among equally late ones), and all rows without an id.
+LATEST_IMPRESSION_ROWS = f"""
+SELECT impid, "appOrSite", bidfloor, city, exchange, interests, label, media, network, os, publisher, size, "timestamp", type, "user"
+FROM impressions
+QUALIFY impid IS NULL OR row_number() OVER (PARTITION BY impid ORDER BY {_EVENT_MILLIS} DESC NULLS LAST,
+    "appOrSite" DESC NULLS LAST, bidfloor DESC NULLS LAST, city DESC NULLS LAST, exchange DESC NULLS LAST,
+    interests DESC NULLS LAST, label DESC NULLS LAST, media DESC NULLS LAST, network DESC NULLS LAST, os DESC NULLS LAST,
+    publisher DESC NULLS LAST, size DESC NULLS LAST, "timestamp" DESC NULLS LAST, type DESC NULLS LAST, "user" DESC NULLS LAST) = 1
+"""
+
+# Visits of each user, divided where the next impression comes more than 30 minutes later.
+VISITS_OF_USERS = f"""
+WITH seen AS (SELECT "user", label, {_EVENT_MILLIS} AS moment FROM impressions WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL),
+     apart AS (SELECT *, moment - lag(moment) OVER (PARTITION BY "user" ORDER BY moment) > 1800000 AS starts FROM seen),
+     numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY "user" ORDER BY moment) AS visit FROM apart)
+SELECT "user", min(moment), max(moment), count(*), count(*) FILTER (WHERE label), min(moment) FILTER (WHERE label)
+FROM numbered GROUP BY "user", visit
+"""

@@ -8,6 +8,7 @@ are aggregated on the executors; only the chosen splits reach the driver.
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,23 @@ def train_forest(prepared: DataFrame, seed: int = DEFAULT_SEED, **overrides) ->
     two when a click occurs, one when every label is false.
 
     There is a bin for every category, however many there are. The learner also
-    wants at least as many rows as categories; fewer are repeated equally often,
-    which leaves their shares as they are.
+    wants at least as many rows as categories; where fewer are labelled, rows that
+    weigh nothing make up the number, so every tree still draws a full-size
+    sample of the labelled ones.
     """
     rows, categories = training_rows(prepared), category_limit(prepared)
-    known = training_rows(prepared).limit(categories).count()
-    if 0 < known < categories:
-        times = -(-categories // known)
-        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("_copy")
     settings = {"maxBins": max(FOREST_SETTINGS["maxBins"], categories), **overrides}
+    known = rows.limit(categories).count()
+    if 0 < known < categories:
+        width = F.size(as_array(FEATURES))
+        blank = rows.limit(1).select(
+            array_to_vector(F.array_repeat(F.lit(0.0), width)).alias(FEATURES), F.lit(0.0).alias(LABEL_INDEX),
+            F.explode(F.sequence(F.lit(1), F.lit(categories - known))).alias("weight"),
+        ).withColumn("weight", F.lit(0.0))
+        kinds = {c: rows.schema[c].metadata for c in rows.columns}
+        rows = rows.withColumn("weight", F.lit(1.0)).unionByName(blank)
+        rows = rows.select(*(F.col(c).alias(c, metadata=m) for c, m in kinds.items()), "weight")
+        settings["weightCol"] = "weight"
     return forest_classifier(seed, **settings).fit(rows)
 
 

@@ -17,11 +17,11 @@ from clickcast.sources.storage import materialize
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
-    weight: str,
-    out: str = "running",
+    weight: str | Sequence[str],
+    out: str | Sequence[str] = "running",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows up to and including this one.
+    """Add ``out``: the sum of ``weight`` over all rows up to and including this one (or one sum for each of several).
 
     ``order`` must order the rows totally (no ties). The range-partitioned rows
     are written once, so that totals and offsets come from the same partitions.
@@ -29,13 +29,16 @@ def running_totals(
     ordered = df.repartitionByRange(*([partitions] if partitions else []), *order)
     ordered = materialize(ordered.withColumn("_part", F.spark_partition_id()), "ordered")
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ordered.withColumn("_local", F.sum(weight).over(inside))
-    totals = ordered.groupBy("_part").agg(F.sum(weight).alias("_t"))
+    sums = dict(zip([out], [weight])) if isinstance(out, str) else dict(zip(out, weight, strict=True))
+    local = ordered.withColumns({f"_local_{o}": F.sum(w).over(inside) for o, w in sums.items()})
+    totals = ordered.groupBy("_part").agg(*(F.sum(w).alias(f"_t_{o}") for o, w in sums.items()))
     # One row per partition, so this small window and broadcast are bounded.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = totals.select(
+        "_part", *(F.coalesce(F.sum(f"_t_{o}").over(earlier), F.lit(0)).alias(f"_offset_{o}") for o in sums)
+    )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
+        .withColumns({o: F.col(f"_offset_{o}") + F.col(f"_local_{o}") for o in sums})
+        .drop("_part", *(f"_local_{o}" for o in sums), *(f"_offset_{o}" for o in sums))
     )

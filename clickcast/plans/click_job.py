@@ -19,7 +19,6 @@ names, so nothing a stopped attempt left behind is overwritten or deleted.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -167,9 +166,10 @@ def _claim(spark: SparkSession, work_dir: str, terms: dict, resume: bool) -> Non
     """Record what a work folder is for; a used one is accepted only to resume the same job."""
     marker = f"{work_dir}/job.committed"
     stages = [f"{work_dir}/{stage}.committed" for stage in ("prepared", "trained")]
-    if not resume and any(storage.exists(spark, m) for m in (marker, *stages)):
+    claimed = storage.exists(spark, marker)
+    if (claimed or any(storage.exists(spark, m) for m in stages)) and not (claimed and resume):
         raise FileExistsError(f"work folder holds another run; resume it or name a new one: {work_dir}")
-    if storage.exists(spark, marker):
+    if claimed:
         before = json.loads(storage.read_marker(spark, marker))
         if changed := sorted(k for k in terms if before.get(k) != terms[k]):
             raise ValueError(f"work folder {work_dir} belongs to a run with another {', '.join(changed)}")
@@ -202,28 +202,37 @@ def run_click_prediction(
     resume: bool = False,
     single_file: bool = True,
     partitions: int | None = None,
+    input_version: str | None = None,
+    export_result: bool = True,
     **forest_settings,
 ) -> ClickJob:
     """Train on ``impressions``, score the same rows with the stored model, export them as CSV.
 
     Refuses to start when ``output`` exists or ``work_dir`` was used before. With
     ``resume``, a stopped run with this work folder is continued instead, provided
-    that input files, seed, settings, model location and output are the same; an
+    that input, seed, settings, model location and output are the same; an
     existing output is then accepted if that run was about to finish it.
+
+    The input is known by its files, their sizes and times, and what is done to
+    them. Rows that come from no files can only be resumed if ``input_version``
+    names them. Without ``export_result``, the run ends once the model is stored,
+    and can be resumed to score and export.
     """
     work_dir = work_dir or storage.scratch_dir(spark, "click-job")
     model_location = model_location or f"{work_dir}/model"
     started = f"{work_dir}/exporting.committed"
     if storage.exists(spark, output) and not (resume and storage.exists(spark, started)):
         raise FileExistsError(f"output folder already exists: {output}")
-    files = hashlib.sha256("\n".join(sorted(impressions.inputFiles())).encode()).hexdigest()
+    version = input_version or storage.input_version(impressions)
+    if version is None and resume:
+        raise ValueError("the input reads no files, so name its input_version to resume a run on it")
     _claim(spark, work_dir, {
-        "input": files, "seed": seed, "settings": forest_settings, "model": model_location, "output": output,
+        "input": version or uuid.uuid4().hex, "seed": seed, "settings": forest_settings, "model": model_location, "output": output,
     }, resume)
     job = ClickJob(output, work_dir, model_location)
     job.prepared = prepare(spark, impressions, work_dir, partitions)
     job.model_path = train(spark, job.prepared, model_location, work_dir, seed, **forest_settings)
-    if storage.exists(spark, output):
+    if not export_result or storage.exists(spark, output):
         return job
     # Score with the version this run trained, even if a newer one appeared since.
     rows = score_prepared(spark, job.prepared.table(spark), model_location, job.model_path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickcast.functions.cleaning import clean_impressions
 from clickcast.operators.dictionary import build_dictionaries, dictionary_sizes
 from clickcast.operators.forest import DEFAULT_SEED, scored, train_forest
+from clickcast.operators.ordered import running_totals
 from clickcast.plans.click_job import encode_features
 from clickcast.schema import IMPRESSION_COLUMNS
 from clickcast.sources import storage
@@ -55,6 +56,27 @@ def confusion(scored_rows: DataFrame) -> DataFrame:
     )
 
 
+def thresholds(scored_rows: DataFrame) -> DataFrame:
+    """What each probability threshold would catch, to replace the even cut at 0.5 when clicks are rare.
+
+    One row per distinct ``click_probability`` of labelled rows: ``threshold``,
+    ``predicted_clicks`` (rows at or above it), ``true_clicks`` among them,
+    ``precision`` and ``recall`` (null if there are no clicks at all). Rows are
+    counted by probability first, and the counts summed up from the highest down
+    over all tasks.
+    """
+    counts = scored_rows.where("label is not null").groupBy(F.col("click_probability").alias("threshold")).agg(
+        F.count("*").alias("rows"), F.count_if("label").alias("clicks")
+    )
+    counts = storage.materialize(counts, "threshold-counts")
+    clicks = counts.agg(F.sum("clicks")).first()[0]
+    summed = running_totals(counts, [F.desc("threshold")], ["rows", "clicks"], ["predicted_clicks", "true_clicks"])
+    return summed.select(
+        "threshold", "predicted_clicks", "true_clicks", (F.col("true_clicks") / F.col("predicted_clicks")).alias("precision"),
+        (F.col("true_clicks") / F.nullif(F.lit(clicks).cast("long"), F.lit(0))).alias("recall"),
+    )
+
+
 def event_seconds(column: str = "timestamp") -> F.Column:
     """Epoch seconds, reading values in milliseconds as such."""
     c = F.col(column)

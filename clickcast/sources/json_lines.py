@@ -13,9 +13,11 @@ of a JSON array, the second being a marker. Two objects on a line then give
 invalid JSON or more elements, and text after a closing bracket hides the marker;
 a plain parse of the line would silently cut all these to the first object.
 
-Typed reading uses the declared 15-field schema (``from_json``), plus a check
-of each field's JSON kind, since the text fields accept only strings and
-numbers and the bid floor only numbers.
+Objects are then written as text files, from which Spark's JSON reader takes the
+declared 15 fields, or whatever fields it infers. Unlike a parse of a column, it
+keeps a number in a text field as it was written (``1.50``, ``1e3``). Each field's
+JSON kind is checked as well, since the text fields accept only strings and
+numbers and the bid floor only numbers. Of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -57,6 +59,8 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     filter on a derived column is pushed below the projection by repeating its
     expression, which would parse every line twice.
     """
+    # else an object with a repeated key would count as broken
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.col("_parsed")
     ends = F.variant_get(F.get(parsed, 1), "$", "string") == F.lit(_LAST)
     is_object = (F.size(parsed) == F.lit(2)) & ends & F.col(line).rlike(_OPENS_OBJECT)
@@ -121,6 +125,15 @@ def _kind_check(obj: Column, field: T.StructField, value: Column) -> Column | No
     )
 
 
+def _write_records(classified: DataFrame, line: str, record: Column, start: Column) -> str:
+    """Write a JSON text file with an object for each line: ``start`` and, if the line is an object, ``record``."""
+    folder = storage.scratch_dir(classified.sparkSession, "json-lines")
+    # a line break between an object's parts would end the record's line
+    text = F.when(F.col("_kind") == F.lit("object"), F.concat(F.lit(',"record":'), F.translate(record, "\r\n", "  ")))
+    classified.select(F.concat(start, F.coalesce(text, F.lit("")), F.lit("}")).alias("value")).write.text(folder)
+    return folder
+
+
 def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
     """Type every non-blank line with the declared schema.
 
@@ -128,26 +141,22 @@ def parse_typed(lines: DataFrame, line: str = "line", schema: T.StructType = IMP
     (the line's text when it does not fit, else NULL) and ``_fits``. A line
     that does not fit has NULL in every declared field. Blank lines are dropped.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(
-        F.col(line), with_corrupt, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-    )
+    spark = lines.sparkSession
     classified = classify(lines.filter(~is_blank(F.col(line))), line)
-    with_typed = classified.withColumn("_typed", parsed)
-    kinds_ok = F.lit(True)
+    row = F.concat(F.lit('{"row":'), F.to_json(F.struct(*lines.columns)))
+    folder = _write_records(classified, line, F.col(line), row)
+    fields = [("row", lines.schema), ("record", schema), (CORRUPT, T.StringType())]
+    read = spark.read.options(**_JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT).schema(
+        T.StructType([T.StructField(*f) for f in fields])
+    ).json(folder)
+    fits = F.col("record").isNotNull() & F.col(CORRUPT).isNull()
+    value = F.get(_wrapped(F.col(f"row.{line}")), 0)
     for f in schema.fields:
-        check = _kind_check(F.col("_value"), f, F.col("_typed").getField(f.name))
+        check = _kind_check(value, f, F.col("record").getField(f.name))
         if check is not None:
-            kinds_ok = kinds_ok & check
-    fits = (
-        (F.col("_kind") == F.lit("object"))
-        & F.col("_typed").getField(CORRUPT).isNull()
-        & kinds_ok
-    )
-    typed = with_typed.withColumn("_fits", F.coalesce(fits, F.lit(False)))
-    fields = [
-        F.when(F.col("_fits"), F.col("_typed").getField(f.name)).alias(f.name) for f in schema.fields
-    ]
+            fits = fits & check
+    typed = read.select("row.*", "record", F.coalesce(fits, F.lit(False)).alias("_fits"))
+    fields = [F.when(F.col("_fits"), F.col("record").getField(f.name)).alias(f.name) for f in schema.fields]
     return typed.select(
         *lines.columns,
         *fields,
@@ -208,24 +217,27 @@ def ingest(
 def infer_and_scan(spark: SparkSession, lines: DataFrame, line: str = "line") -> DataFrame:
     """Read JSON lines with no schema given, inferring every field's type from all lines.
 
-    Object lines are written as a JSON Lines text file on the shared file
-    system and Spark's JSON reader infers the schema from all of them; every
-    non-blank line is then parsed with it. Columns: ``_corrupt_record``, then
-    one per key seen, in ascending name order. Corrupt lines have NULL fields
-    and their text in ``_corrupt_record``.
+    Columns: ``_corrupt_record``, then one per key seen, in ascending name order.
+    Corrupt lines have NULL fields and their text in ``_corrupt_record``. Lists
+    stay lists if they hold whole numbers only; others become their JSON text.
+    An object with a repeated key has its numbers in their standard spelling.
     """
     classified = classify(lines.select(line).filter(~is_blank(F.col(line))), line)
-    folder = storage.scratch_dir(spark, "json-lines")
-    classified.filter(F.col("_kind") == F.lit("object")).select(F.col(line).alias("value")).write.text(folder)
+    keys = F.json_object_keys(line)
+    repeated = F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
+    record = F.when(repeated, F.to_json("_value")).otherwise(F.col(line))
+    text = F.when(F.col("_kind") == F.lit("corrupt"), F.col(line))
+    folder = _write_records(classified, line, record, F.concat(F.lit('{"text":'), F.to_json(F.array(text))))
     inferred = spark.read.options(**_JSON_OPTIONS).json(folder).schema
-    fields = [f for f in inferred.fields if f.name != CORRUPT]
-    schema = T.StructType(sorted(fields, key=lambda f: f.name))
-    parsed = F.from_json(F.col(line), schema, _JSON_OPTIONS)
-    is_object = F.col("_kind") == F.lit("object")
-    return classified.select(
-        F.when(~is_object, F.col(line)).alias(CORRUPT),
-        *[F.when(is_object, parsed.getField(f.name)).alias(f.name) for f in schema.fields],
-    )
+    fields = inferred["record"].dataType.fields if "record" in inferred.names else []
+    lists = T.ArrayType(T.LongType())
+    fields = [
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) and f.dataType != lists else f.dataType)
+        for f in sorted(fields, key=lambda f: f.name)
+    ]
+    schema = T.StructType([T.StructField("text", T.ArrayType(T.StringType())), T.StructField("record", T.StructType(fields))])
+    read = spark.read.options(**_JSON_OPTIONS).schema(schema).json(folder)
+    return read.select(F.get("text", 0).alias(CORRUPT), *[F.col("record").getField(f.name).alias(f.name) for f in fields])
 
 
 def field_kinds(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -8,10 +8,12 @@ paths; they never delete anything.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -39,6 +41,21 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, path) if not n.startswith(("_", "."))]
 
 
+def input_version(df: DataFrame) -> str | None:
+    """A digest of what ``df`` reads and does: its files with their sizes and times, and its plan; None if it reads no files."""
+    spark = df.sparkSession
+    jvm, files = spark.sparkContext._jvm, set(df.inputFiles())
+    if not files:
+        return None
+    paths = {str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString()) for f in files}
+    found = []
+    for folder in sorted({p.rpartition("/")[0] for p in paths}):
+        fs, p = _path(spark, folder)
+        found += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p) if str(s.getPath()) in paths]
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString())
+    return hashlib.sha256("\n".join([*sorted(found), plan]).encode()).hexdigest()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)

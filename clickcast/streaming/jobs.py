@@ -34,9 +34,8 @@ def stream_clean_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_impression_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = storage.scratch_dir(spark, "stream-ingest")
     lines = pipelines.parquet_stream(spark, table_glob(tables_dir, "impression_lines"), pipelines.LINE_SCHEMA)
-    for query in pipelines.ingest_stream(lines, f"{work}/typed", f"{work}/quarantine", f"{work}/checkpoint"):
-        query.awaitTermination()
-    return spark.read.parquet(f"{work}/typed")
+    pipelines.ingest_stream(lines, f"{work}/typed", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/typed").drop("batch_id")
 
 
 def _impression_dictionaries(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, dict[str, int]]:

@@ -84,16 +84,27 @@ def ingest_stream(
     quarantine_output: str,
     checkpoint: str,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append typed rows and quarantined lines to two tables, each with its own progress."""
+) -> StreamingQuery:
+    """Add typed rows to one table and quarantined lines to another, parsing each line once.
+
+    Every batch is a folder of its own in both tables (column ``batch_id``),
+    which appears whole; a batch that is replayed after a stop adds only the
+    folder that was still missing.
+    """
     names = [f.name for f in IMPRESSION_SCHEMA.fields]
-    parsed = json_lines.parse_typed(lines.select("source", "line_no", "line"))
-    typed = parsed.filter(F.col("_fits")).select("source", "line_no", *names)
-    bad = parsed.filter(~F.col("_fits")).select("source", "line_no", "line")
-    return (
-        _run(typed, typed_output, f"{checkpoint}/typed", available_now=available_now),
-        _run(bad, quarantine_output, f"{checkpoint}/quarantine", available_now=available_now),
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = storage.materialize(json_lines.parse_typed(batch.select("source", "line_no", "line")), "parsed-lines")
+        for table, fits, columns in ((typed_output, True, names), (quarantine_output, False, ["line"])):
+            staging = f"{table}/_staging-{uuid.uuid4().hex[:12]}"
+            parsed.filter(F.col("_fits") == fits).select("source", "line_no", *columns).write.parquet(staging)
+            storage.rename(spark, staging, f"{table}/batch_id={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def encode_stream(

@@ -98,7 +98,9 @@ def test_rerun_after_stop_gives_one_whole_result(spark):
     impressions = spark.read.parquet(f"{tables('odd')}/impressions.parquet")
     work = storage.scratch_dir(spark, "rerun")
     output = f"{work}/out"
-    prepared = click_job.prepare(spark, impressions, f"{work}/job")  # the stopped attempt got this far
+    # the stopped attempt got as far as storing the model
+    click_job.run_click_prediction(spark, impressions, output, work_dir=f"{work}/job", export_result=False)
+    prepared = click_job.prepare(spark, impressions, f"{work}/job")
     again = click_job.prepare(spark, impressions, f"{work}/job")
     assert again.path == prepared.path
     first = click_job.run_click_prediction(spark, impressions, output, work_dir=f"{work}/job", resume=True)

@@ -70,7 +70,7 @@ def test_inferred_scan(spark):
     types = dict(df.dtypes)
     assert types["bidfloor"] == "string"  # numbers mixed with a quoted value
     assert types["timestamp"] == "double"  # integers mixed with a fraction
-    assert types["size"] == "array<double>"
+    assert types["size"] == "string"  # lists of integers mixed with one of decimals
     assert df.count() == sum(1 for _, k in LINES if k != "blank")
     corrupt = df.filter(F.col("_corrupt_record").isNotNull()).count()
     assert corrupt == 7  # only lines that are not exactly one object
@@ -101,3 +101,23 @@ def test_valid_plus_quarantined_plus_blank_is_all(spark, scratch):
 def test_more_or_other_than_one_object_is_corrupt(spark, line):
     lines = spark.createDataFrame([("made-up", 1, line)], "source string, line_no long, line string")
     assert json_lines.scan_typed(lines).first()["_corrupt_record"] == line
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    """The lines are made up for the test."""
+    made_up = ['{"impid":1.50,"city":1e3,"os":"2.50","bidfloor":1.50}', '{"impid":-0.0,"impid":7.0,\n"user":12345678901234567890123}']
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(made_up)], "line_no long, line string")
+    typed = {r.line_no: r for r in json_lines.parse_typed(lines).collect()}
+    assert (typed[0].impid, typed[0].city, typed[0].os, typed[0].bidfloor) == ("1.50", "1e3", "2.50", 1.5)
+    assert (typed[1].impid, typed[1].user, typed[1]._fits, typed[1].line) == ("7.0", "12345678901234567890123", True, made_up[1])
+    mixed = spark.createDataFrame([('{"a":1.50,"b":[1,2.5],"c":[1]}',), ('{"a":"x","b":[3],"c":null}',)], "line string")
+    read = json_lines.infer_and_scan(spark, mixed)
+    assert dict(read.dtypes) == {"_corrupt_record": "string", "a": "string", "b": "string", "c": "array<bigint>"}
+    assert {tuple(r) for r in read.select("a", "b").collect()} == {("1.50", "[1,2.5]"), ("x", "[3]")}
+
+
+def test_repeated_keys_make_one_object(spark):
+    lines = spark.createDataFrame([('{"impid":"a","impid":"b","size":[1]}',), ('{"impid":"c"}',)], "line string")
+    assert {(r.impid, r._corrupt_record) for r in json_lines.scan_typed(lines).collect()} == {("b", None), ("c", None)}
+    assert {(r.impid, r._corrupt_record) for r in json_lines.infer_and_scan(spark, lines).collect()} == {("b", None), ("c", None)}
+    assert {(r.field, r.kind, r.lines) for r in json_lines.field_kinds(lines).collect()} == {("impid", "string", 2), ("size", "array", 1)}

@@ -27,6 +27,9 @@ CASES = [
     (jobs.click_rate_by_category, jobs_sql.CLICK_RATE_BY_VALUE),
     (jobs.click_rate_by_hour, jobs_sql.CLICK_RATE_BY_HOUR),
     (jobs.feature_cardinality, jobs_sql.FEATURE_CARDINALITY),
+    (jobs.request_user_history, jobs_sql.USER_HISTORY_BEFORE_REQUESTS),
+    (jobs.user_sessions, jobs_sql.VISITS_OF_USERS),
+    (jobs.latest_impressions, jobs_sql.LATEST_IMPRESSION_ROWS),
     (stream_jobs.stream_category_counts, jobs_sql.FEATURE_DICTIONARIES),
     (stream_jobs.stream_clean_impressions, jobs_sql.CLEANED_IMPRESSIONS),
     (stream_jobs.stream_prepare_features, jobs_sql.REQUESTS_ENCODED_WITH_UNSEEN),

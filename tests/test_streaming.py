@@ -74,8 +74,7 @@ def test_ingest_stream_resumes_like_the_batch_ingest(spark):
 
     def run():
         stream = pipelines.parquet_stream(spark, f"{landing}/*", pipelines.LINE_SCHEMA)
-        for query in pipelines.ingest_stream(stream, f"{work}/typed", f"{work}/bad", f"{work}/ckpt"):
-            query.awaitTermination()
+        pipelines.ingest_stream(stream, f"{work}/typed", f"{work}/bad", f"{work}/ckpt").awaitTermination()
 
     first.write.parquet(f"{landing}/a")
     run()
@@ -84,7 +83,7 @@ def test_ingest_stream_resumes_like_the_batch_ingest(spark):
     run()
     json_lines.ingest(whole, f"{work}/batch-typed", f"{work}/batch-bad")
     for name in ("typed", "bad"):
-        streamed = spark.read.parquet(f"{work}/{name}")
+        streamed = spark.read.parquet(f"{work}/{name}").drop("batch_id")
         batch = spark.read.parquet(f"{work}/batch-{name}").select(*streamed.columns)
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 

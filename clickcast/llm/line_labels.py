@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.words import NOT_SPACE, Texts, text_slices
 
-#: Labelled documents of each kind that the field learns from, and lines of each.
+#: Labelled documents of each kind that the field learns from, and how many of their lines form a sequence.
 TAUGHT_DOCUMENTS, TAUGHT_LINES = 1500, 40
 RELABELLINGS = 3
 
@@ -161,7 +161,7 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     """
     texts = documents.select(id_column, text_column).where(F.col(text_column).isNotNull())
     known, order = texts.select(id_column).join(labels.select(id_column, label_column), id_column), (F.xxhash64(id_column), id_column)
-    sequences, good = [], []
+    taught, good = [], []
     for label in (0, 1):
         # chosen by id alone, so that only these few documents' texts are moved
         chosen = known.where(F.col(label_column) == label).orderBy(*order).limit(TAUGHT_DOCUMENTS).select(id_column).distinct()
@@ -170,32 +170,32 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for _, lines, statistics in _measured(batch.column(0)):
-                    parts = [statistics[a : min(b, a + TAUGHT_LINES)].tobytes() for a, b in zip(lines.bounds, lines.bounds[1:], strict=False)]
+                    parts = [statistics[a:b].tobytes() for a, b in zip(lines.bounds, lines.bounds[1:], strict=False)]
                     yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["lines"])
 
         for row in rows.select(text_column).mapInArrow(measure, "lines binary").collect():
             if row.lines:
-                sequences.append(np.frombuffer(row.lines, np.float32).reshape(-1, LINE_STATISTICS))
+                taught.append(np.frombuffer(row.lines, np.float32).reshape(-1, LINE_STATISTICS))
                 good.append(label)
     field = Field(np.eye(LINE_STATISTICS)[0], np.zeros((2, 2)))
     good = np.array(good)
     if len(set(good.tolist())) < 2:
         return field
-    sizes = np.array([len(s) for s in sequences])
+    parts = [(i, lines[a : a + TAUGHT_LINES]) for i, lines in enumerate(taught) for a in range(0, len(lines), TAUGHT_LINES)]
+    sizes, own = np.array([len(part) for _, part in parts]), good[[i for i, _ in parts]][:, None]
     mask = np.arange(sizes.max()) < sizes[:, None]
     x = np.zeros((*mask.shape, LINE_STATISTICS))
-    x[mask] = np.concatenate(sequences)
-    y = np.repeat(good[:, None], mask.shape[1], 1)
+    x[mask] = np.concatenate(taught)
+    y = np.repeat(own, mask.shape[1], 1)
     field = _fit(x, y, mask, field)
     for _ in range(RELABELLINGS):
         content, _ = _marginals(x @ field.weights, field.chain, mask)
-        field = _fit(x, np.where(good[:, None] == 1, 1, content > 0.5), mask, field)
+        field = _fit(x, np.where(own == 1, 1, content > 0.5), mask, field)
     # the share of content from which on documents are rather good than poor
-    words = np.expm1(x[:, :, 1] * 5) * mask
-    flat = np.concatenate([[0], np.cumsum(sizes)])
-    labels_of = np.zeros(mask.shape)
-    labels_of[mask] = field.labels(np.concatenate(sequences), flat)
-    shares = (words * labels_of).sum(1) / words.sum(1)
+    lines = np.concatenate(taught)
+    bounds = np.concatenate([[0], np.cumsum([len(t) for t in taught])])
+    words = np.expm1(lines[:, 1] * 5)
+    shares = np.add.reduceat(words * field.labels(lines, bounds), bounds[:-1]) / np.add.reduceat(words, bounds[:-1])
     steps = np.linspace(0.05, 0.95, 19)
     wrong = [(shares[good == 1] < s).mean() + (shares[good == 0] >= s).mean() for s in steps]
     best = np.flatnonzero(np.array(wrong) <= min(wrong) + 1e-9)

@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions.cleaning import clean_impressions
+from clickcast.functions.event_time import event_millis
 from clickcast.operators.dictionary import build_dictionaries, dictionary_sizes
-from clickcast.operators.forest import DEFAULT_SEED, scored, train_forest
+from clickcast.operators.forest import DEFAULT_SEED, scored, train_forest, training_rows
 from clickcast.operators.ordered import running_totals
 from clickcast.plans.click_job import encode_features
 from clickcast.schema import IMPRESSION_COLUMNS
 from clickcast.sources import storage
 
-# Epoch values above this are taken as milliseconds (about the year 5138 in seconds).
-_MILLIS_ABOVE = 100_000_000_000
-
 
 def training_fit(scored_rows: DataFrame) -> DataFrame:
     """One row: rows_scored, labelled_rows, agree, accuracy, majority_share."""
@@ -79,8 +77,7 @@ def thresholds(scored_rows: DataFrame) -> DataFrame:
 
 def event_seconds(column: str = "timestamp") -> F.Column:
     """Epoch seconds, reading values in milliseconds as such."""
-    c = F.col(column)
-    return F.when(c > F.lit(_MILLIS_ABOVE), F.floor(c / F.lit(1000))).otherwise(c).cast("bigint")
+    return F.floor(event_millis(column) / 1000).cast("bigint")
 
 
 def holdout(
@@ -117,7 +114,7 @@ def holdout(
         .select("label", "labelIndex", "rawPrediction", "prediction", "click_probability"),
         "holdout-scores",
     )
-    n_train = train_rows.count()
+    n_train = training_rows(train_rows).count()
     evaluator = BinaryClassificationEvaluator(labelCol="labelIndex", rawPredictionCol="rawPrediction")
     labelled = result.count()
     classes = result.select("labelIndex").distinct().count()

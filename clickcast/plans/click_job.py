@@ -224,7 +224,7 @@ def run_click_prediction(
     if storage.exists(spark, output) and not (resume and storage.exists(spark, started)):
         raise FileExistsError(f"output folder already exists: {output}")
     version = input_version or storage.input_version(impressions)
-    if version is None and resume:
+    if version is None and resume and storage.exists(spark, f"{work_dir}/job.committed"):
         raise ValueError("the input reads no files, so name its input_version to resume a run on it")
     _claim(spark, work_dir, {
         "input": version or uuid.uuid4().hex, "seed": seed, "settings": forest_settings, "model": model_location, "output": output,

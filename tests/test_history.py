@@ -87,6 +87,8 @@ def test_resuming_with_other_rows_is_refused(spark, scratch):
         click_job.run_click_prediction(spark, impressions.where("os = 'ios'"), resume=True, **settings)
     job = click_job.run_click_prediction(spark, impressions.where("os = 'android'"), resume=True, **settings)
     assert job.result(spark).where("os != 'android'").count() == 0 < job.result(spark).count()
-    made = spark.createDataFrame([], IMPRESSION_SCHEMA)
+    made = spark.createDataFrame(impressions.limit(60).collect(), IMPRESSION_SCHEMA)
+    settings = {"output": f"{scratch}/made-out", "work_dir": f"{scratch}/made", "numTrees": 2}
+    click_job.run_click_prediction(spark, made, export_result=False, **settings)
     with pytest.raises(ValueError, match="input_version"):
-        click_job.run_click_prediction(spark, made, f"{scratch}/other", work_dir=f"{scratch}/made", resume=True)
+        click_job.run_click_prediction(spark, made, resume=True, **settings)

@@ -21,8 +21,8 @@ from clickcast.functions.cleaning import (
     first_free_interest,
 )
 from clickcast.functions.encoding import boolean_as_number
-from clickcast.functions.event_time import event_day
-from clickcast.operators import history, profile
+from clickcast.functions.event_time import event_day, event_millis
+from clickcast.operators import audience, history, profile, robots
 from clickcast.operators.buckets import bucket_of, exact_median_cut, quantile_cuts
 from clickcast.operators.dictionary import build_dictionaries
 from clickcast.operators.features import as_array
@@ -35,8 +35,9 @@ from clickcast.operators.forest import (
     training_rows,
     tree_summary,
 )
+from clickcast.operators.ordered import values_at
 from clickcast.operators.result import project_result
-from clickcast.plans import click_job, evaluation, requests
+from clickcast.plans import click_job, evaluation, requests, retraining
 from clickcast.schema import (
     FEATURE_COLUMNS,
     FILLED_TEXT_COLUMNS,
@@ -390,6 +391,42 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sessions(_impressions(spark, tables_dir), gap_minutes=30)
 
 
+def publisher_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different users each publisher reaches per day and week, from stored daily summaries."""
+    return audience.reach(storage.materialize(audience.daily_audience(_impressions(spark, tables_dir)), "daily-audience"))
+
+
+def set_aside_robot_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's busiest hour; impressions of users with more than 60 ads in one go to a table of their own."""
+    work = storage.scratch_dir(spark, "robots")
+    return robots.set_aside(_impressions(spark, tables_dir), 60, f"{work}/robots", f"{work}/kept")
+
+
+# --- keeping the model up to date ------------------------------------------------------
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare a model of the earlier half with one that also knows later impressions, on the latest fifth; keep the better."""
+    rows = _impressions(spark, tables_dir).where("label is not null")
+    at = event_millis()
+    half, test = values_at(rows.select(at.alias("at")), "at", ["1/2", "4/5"])
+
+    def before(cut: int | None) -> DataFrame:
+        return rows.where(F.coalesce(at < F.lit(cut), F.lit(True)))
+
+    work = storage.scratch_dir(spark, "retrain-job")
+    location = f"{work}/model"
+    click_job.train(spark, click_job.prepare(spark, before(half), work), location, work)
+    return retraining.retrain(spark, location, before(test), rows.where(at >= F.lit(test)))
+
+
+def tune_click_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of forests of 10 or 20 trees, 5 or 10 deep, on impressions they never saw; the best one is stored."""
+    location = f"{storage.scratch_dir(spark, 'tune-job')}/model"
+    settings = [(trees, depth) for trees in (10, 20) for depth in (5, 10)]
+    return retraining.tune(spark, _impressions(spark, tables_dir), location, settings)
+
+
 # --- measuring -----------------------------------------------------------------------
 
 

@@ -227,3 +227,21 @@ WITH seen AS (SELECT "user", label, {_EVENT_MILLIS} AS moment FROM impressions W
 SELECT "user", min(moment), max(moment), count(*), count(*) FILTER (WHERE label), min(moment) FILTER (WHERE label)
 FROM numbered GROUP BY "user", visit
 """
+
+# Each user's most impressions less than one hour apart; more than 60 make a robot.
+BUSIEST_HOUR_OF_USERS = f"""
+WITH seen AS (SELECT "user", label, {_EVENT_MILLIS} AS moment FROM impressions WHERE "user" IS NOT NULL),
+     counted AS (SELECT *, CASE WHEN moment IS NULL THEN 0 ELSE count(*) OVER (
+        PARTITION BY "user" ORDER BY moment RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW) END AS near FROM seen)
+SELECT "user", count(*), count(*) FILTER (WHERE label), max(near), max(near) > 60 FROM counted GROUP BY "user"
+"""
+
+# The exact numbers of users per publisher, which the stored sketches estimate.
+EXACT_PUBLISHER_REACH = f"""
+WITH seen AS (SELECT coalesce(publisher, 'null') AS publisher, "user", CAST(floor({_EVENT_MILLIS} / 86400000) AS INT) AS day
+              FROM impressions WHERE "timestamp" IS NOT NULL),
+     days AS (SELECT publisher, day, count(*) AS impressions, count(DISTINCT "user") AS day_users FROM seen GROUP BY ALL)
+SELECT publisher, DATE '1970-01-01' + day, impressions, day_users,
+       (SELECT count(DISTINCT "user") FROM seen WHERE seen.publisher = days.publisher AND seen.day BETWEEN days.day - 6 AND days.day)
+FROM days
+"""

@@ -6,7 +6,9 @@ own running total, and a table with one row per partition supplies the offsets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,3 +44,16 @@ def running_totals(
         .withColumns({o: F.col(f"_offset_{o}") + F.col(f"_local_{o}") for o in sums})
         .drop("_part", *(f"_local_{o}" for o in sums), *(f"_offset_{o}" for o in sums))
     )
+
+
+def values_at(df: DataFrame, value: str, shares: Sequence[str]) -> list:
+    """The exact quantiles of a column: for each share p, the ceil(p * n)-th smallest of its n values.
+
+    Shares are texts such as '0.8' or '4/5', so that no rounding moves a rank.
+    Null is no value; without any, every quantile is None.
+    """
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("rows")), "value-counts")
+    n = counts.agg(F.sum("rows")).first()[0] or 0
+    upto = running_totals(counts, [F.col(value)], "rows")
+    ranks = [math.ceil(Fraction(share) * n) for share in shares]
+    return list(upto.agg(*(F.min(F.when(F.col("running") >= rank, F.col(value))) for rank in ranks)).first())

@@ -68,3 +68,11 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = pipelines.parquet_stream(spark, table_glob(tables_dir, "impressions"), IMPRESSION_SCHEMA)
     pipelines.count_stream(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return pipelines.current_dictionaries(spark, f"{work}/counts")
+
+
+def stream_latest_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each impression, kept up to date while records arrive late, repeated or corrected."""
+    work = storage.scratch_dir(spark, "stream-latest")
+    stream = pipelines.parquet_stream(spark, table_glob(tables_dir, "impressions"), IMPRESSION_SCHEMA)
+    pipelines.latest_stream(stream, f"{work}/latest", f"{work}/checkpoint").awaitTermination()
+    return pipelines.latest_versions(spark, f"{work}/latest")

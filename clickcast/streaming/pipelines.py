@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickcast.functions.cleaning import clean_impressions
 from clickcast.operators.dictionary import rank_by_count, stacked
+from clickcast.operators.history import latest_rows
 from clickcast.operators.result import project_result
 from clickcast.plans.requests import encode_requests
 from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS, IMPRESSION_SCHEMA, index_column
@@ -211,3 +212,46 @@ def latest_counts(spark: SparkSession, counts_table: str) -> DataFrame:
 def current_dictionaries(spark: SparkSession, counts_table: str) -> DataFrame:
     """The dictionaries as of the latest batch, ranked."""
     return rank_by_count(storage.materialize(latest_counts(spark, counts_table), "current-counts"))
+
+
+def latest_stream(
+    impressions: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    snapshot_every: int = 50,
+) -> StreamingQuery:
+    """Keep a table with the latest version of each impression, however late or often its records arrive.
+
+    Each batch adds the latest version of the ids it holds, in a folder of its
+    own under ``<table>/updates`` that appears whole and only once, also if the
+    batch is replayed after a stop. Every ``snapshot_every`` batches the
+    versions that still count are written as a new snapshot. ``latest_versions``
+    reads the current state at any time. No version is forgotten, so a record that comes
+    weeks late is compared with what it would replace.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = f"{table}/_staging-{uuid.uuid4().hex[:12]}"
+        latest_rows(batch, columns=IMPRESSION_COLUMNS).write.parquet(staging)
+        storage.make_dirs(spark, f"{table}/updates")
+        storage.rename(spark, staging, f"{table}/updates/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % snapshot_every == 0 and _latest_snapshot(spark, table)[1] < batch_id:
+            latest_versions(spark, table).write.parquet(f"{table}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+
+    writer = impressions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def latest_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of each impression that ``latest_stream`` has read so far: the newest snapshot and the batches since."""
+    if not storage.exists(spark, f"{table}/updates"):
+        return spark.createDataFrame([], IMPRESSION_SCHEMA)
+    snapshot, upto = _latest_snapshot(spark, table)
+    rows = spark.read.parquet(f"{table}/updates").where(F.col("batch_id") > upto).select(*IMPRESSION_COLUMNS)
+    if snapshot is not None:
+        rows = rows.unionByName(spark.read.parquet(snapshot))
+    return latest_rows(rows, columns=IMPRESSION_COLUMNS)

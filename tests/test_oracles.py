@@ -30,6 +30,8 @@ CASES = [
     (jobs.request_user_history, jobs_sql.USER_HISTORY_BEFORE_REQUESTS),
     (jobs.user_sessions, jobs_sql.VISITS_OF_USERS),
     (jobs.latest_impressions, jobs_sql.LATEST_IMPRESSION_ROWS),
+    (jobs.set_aside_robot_traffic, jobs_sql.BUSIEST_HOUR_OF_USERS),
+    (stream_jobs.stream_latest_impressions, jobs_sql.LATEST_IMPRESSION_ROWS),
     (stream_jobs.stream_category_counts, jobs_sql.FEATURE_DICTIONARIES),
     (stream_jobs.stream_clean_impressions, jobs_sql.CLEANED_IMPRESSIONS),
     (stream_jobs.stream_prepare_features, jobs_sql.REQUESTS_ENCODED_WITH_UNSEEN),

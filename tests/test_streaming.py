@@ -117,3 +117,29 @@ def test_counts_survive_a_replayed_snapshot(spark, scratch):
     later = spark.createDataFrame([("os", "ios", 7, 3), ("os", "ios", 7, 3), ("os", "ios", 5, 2)], "column_name string, value string, count long, batch_id int")
     later.write.partitionBy("batch_id").parquet(f"{scratch}/updates")
     assert [tuple(r) for r in pipelines.latest_counts(spark, scratch).collect()] == [("os", "ios", 7)]
+
+
+def test_latest_versions_survive_stops(spark, scratch):
+    from clickcast.operators.history import latest_rows
+
+    whole, first, second = _two_arrivals(spark)
+
+    def run():
+        stream = pipelines.parquet_stream(spark, f"{scratch}/landing/*", IMPRESSION_SCHEMA, max_files_per_trigger=1)
+        pipelines.latest_stream(stream, f"{scratch}/latest", f"{scratch}/ckpt", snapshot_every=2).awaitTermination()
+
+    assert pipelines.latest_versions(spark, f"{scratch}/latest").count() == 0
+    # the later half of the versions arrives first
+    second.repartition(2).write.parquet(f"{scratch}/landing/a")
+    run()
+    now = pipelines.latest_versions(spark, f"{scratch}/latest")
+    assert now.exceptAll(latest_rows(second)).count() == 0 == latest_rows(second).exceptAll(now).count()
+    first.repartition(3).write.parquet(f"{scratch}/landing/b")
+    # an earlier attempt stopped while it wrote this snapshot
+    storage.make_dirs(spark, f"{scratch}/latest/snapshot-000000000004-stopped")
+    run()
+    run()
+    assert len([n for n in storage.list_names(spark, f"{scratch}/latest") if n.startswith("snapshot-")]) == 3
+    now = pipelines.latest_versions(spark, f"{scratch}/latest")
+    expected = latest_rows(whole)
+    assert now.exceptAll(expected).count() == 0 == expected.exceptAll(now).count()

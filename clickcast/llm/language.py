@@ -25,8 +25,8 @@ RUNS = 1 << 16
 TRUSTED_RUNS = 100
 #: Observations of a host (or domain) that outweigh those of the level above.
 HOST_SMOOTHING = 20.0
-#: Languages that are told apart at most; the most frequently declared ones.
-MOST_LANGUAGES = 200
+#: Languages whose letters are counted in one pass over their texts.
+COUNTED_AT_ONCE = 64
 
 _LETTER = LOWER.copy()
 _LETTER[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -66,7 +66,7 @@ def identify(
     a code found in its URL, and ``host`` who publishes it; nulls are no evidence.
     The languages are those declared, and their letters are learned from the texts
     declared so, which may be wrong now and then. Without any declaration, no
-    language is known.
+    language is known. Each language takes a quarter of a megabyte in every worker.
 
     Returns the id column, ``text_language`` (by its letters alone), ``language`` and
     its ``probability``. A text without letters, or whose best language is less
@@ -78,26 +78,31 @@ def identify(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), _code(declared).alias("declared"),
         F.lower(address).alias("address"), F.lower(host).alias("host"),
     )
-    counted = rows.groupBy("declared").count().where("declared is not null").orderBy(F.desc("count"), "declared")
-    languages = sorted(row.declared for row in counted.limit(MOST_LANGUAGES).collect())
-    number = {language: i for i, language in enumerate(languages)}
+    # codes have two or three letters, so there can't be many
+    languages = sorted(row.declared for row in rows.where("declared is not null").select("declared").distinct().collect())
     width = max(len(languages), 1)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros((width, RUNS))
-        own = np.array([number.get(d, -1) for d in batch.column(1).to_pylist()])
+        total = np.zeros((len(block), RUNS))
+        own = np.array([block.index(d) for d in batch.column(1).to_pylist()])
         for texts in text_slices(batch.column(0)):
             runs, known = _runs(texts)
             language = np.repeat(own[texts.row : texts.row + len(texts)], np.diff(texts.starts))
             body, known = runs[texts.starts[0] : texts.starts[-1]], known[texts.starts[0] : texts.starts[-1]]
-            for i in np.unique(language[language >= 0]):
+            for i in np.unique(language):
                 total[i] += np.bincount(body[known & (language == i)], minlength=RUNS)
         return total
 
-    counts = partition_sums(rows.where("declared is not null").select("text", "declared"), count, (width, RUNS))
-    general = (counts.sum(0) + 0.5) / (counts.sum() + RUNS / 2)
-    chances = (counts + 1000 * general) / (counts.sum(1, keepdims=True) + 1000)
-    shared = rows.sparkSession.sparkContext.broadcast(np.log(chances).astype(np.float32))
+    counts = np.zeros((width, RUNS), np.float32)
+    for first in range(0, len(languages), COUNTED_AT_ONCE):
+        block = languages[first : first + COUNTED_AT_ONCE]
+        texts = rows.where(F.col("declared").isin(block)).select("text", "declared")
+        counts[first : first + len(block)] = partition_sums(texts, count, (len(block), RUNS))
+    general = counts.sum(0, dtype=float) + 0.5
+    general /= general.sum()
+    for own in counts:  # become logarithms of chances
+        own[:] = np.log((own + 1000 * general) / (own.sum(dtype=float) + 1000))
+    shared = rows.sparkSession.sparkContext.broadcast(counts)
 
     def by_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = shared.value
@@ -127,33 +132,40 @@ def identify(
 
     read = read.withColumns({"declared": known_code("declared"), "address": known_code("address"), "domain": F.regexp_extract("host", "([^.]+[.])?[^.]+$", 0)})
     sure = read.where("best >= 0")
-    tally = [F.count_if(F.col("best") == i).cast("double") for i in range(width)]
 
-    # how often each declaration and address code comes with a text of each language
-    trust = {}
-    for clue in ("declared", "address"):
-        seen = {row[0]: np.array(row[1]) for row in sure.where(F.col(clue).isNotNull()).groupBy(clue).agg(F.array(*tally)).collect()}
+    def trust(clue: str) -> DataFrame:
+        """How often each code of a clue comes with texts of each language, as logarithms."""
+        seen: dict[str, np.ndarray] = {}
+        for code, best, n in sure.where(F.col(clue).isNotNull()).groupBy(clue, "best").count().collect():
+            seen.setdefault(code, np.zeros(width))[best] = n
         total = sum(seen.values(), np.zeros(width)) + 1
-        trust[clue] = {code: np.log((n + 0.5) / total).tolist() for code, n in seen.items()}
-    overall = np.array(sure.agg(F.array(*tally)).collect()[0][0]) + 1
-    overall = F.array(*(F.lit(float(p)) for p in overall / overall.sum()))
+        logs = [(code, np.log((n + 0.5) / total).tolist()) for code, n in seen.items()]
+        return F.broadcast(rows.sparkSession.createDataFrame(logs, f"{clue} string, {clue}_logs array<double>"))
+
+    overall = np.ones(width)
+    for best, n in sure.groupBy("best").count().collect():
+        overall[best] += n
+    overall = F.lit((overall / overall.sum()).tolist())
+
+    def by_language(counts: DataFrame, *keys: str) -> DataFrame:
+        """Counts ``n`` of each key and language as one array ``counts`` for each key."""
+        known = F.map_from_entries(F.collect_list(F.struct("best", "n")))
+        every = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.try_element_at("known", i), F.lit(0.0)))
+        return counts.groupBy(*keys).agg(known.alias("known")).select(*keys, every.alias("counts"))
 
     def smoothed(counts: str, above: Column) -> Column:
         size = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(counts, above, lambda n, p: (n + HOST_SMOOTHING * p) / (size + HOST_SMOOTHING))
 
-    hosts = sure.where("host is not null").groupBy("host", "domain").agg(F.array(*tally).alias("own"))
-    domains = hosts.groupBy("domain").agg(F.array(*(F.sum(F.col("own")[i]) for i in range(width))).alias("all"))
-    hosts = hosts.join(domains, "domain").select("host", smoothed("own", smoothed("all", overall)).alias("habit"))
+    hosts = sure.where("host is not null").groupBy("host", "domain", "best").agg(F.count("*").cast("double").alias("n"))
+    domains = by_language(hosts.groupBy("domain", "best").agg(F.sum("n").alias("n")), "domain")
+    domains = domains.select("domain", smoothed("counts", overall).alias("usual"))
+    hosts = by_language(hosts, "host", "domain").join(domains, "domain").select("host", smoothed("counts", F.col("usual")).alias("habit"))
 
-    def clue_logs(clue: str) -> Column:
-        logs = F.array(*[F.lit(0.0)] * width)
-        for code, values in trust[clue].items():
-            logs = F.when(F.col(clue) == code, F.array(*map(F.lit, values))).otherwise(logs)
-        return logs
-
-    total = F.zip_with("logs", clue_logs("declared"), lambda a, b: a + b)
-    total = F.zip_with(total, clue_logs("address"), lambda a, b: a + b)
+    total = F.col("logs")
+    for clue in ("declared", "address"):
+        read = read.join(trust(clue), clue, "left")
+        total = F.when(F.col(f"{clue}_logs").isNull(), total).otherwise(F.zip_with(total, f"{clue}_logs", lambda a, b: a + b))
     total = F.zip_with(total, F.coalesce("habit", overall), lambda a, p: a + F.log(p))
     judged = read.join(hosts, "host", "left").withColumn("total", total).withColumn("most", F.array_max("total"))
     probability = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("most")))

@@ -1,12 +1,15 @@
 """Whole results over whole tables, compared with plain Python that looks at every row, word or pair."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickcast.llm import language
 from clickcast.llm import tables as jobs
 from clickcast.sources.tables import read_table
 from tests.conftest import tables
@@ -129,3 +132,16 @@ def test_languages(spark):
     pages = {r.page_id: re.search(r'lang="(\w+)', r.html)[1] for r in read_table(spark, tables("sf0.01"), "pages").collect()}
     found = jobs.page_languages(spark, tables("sf0.01")).collect()
     assert len(found) == len(pages) and sum(r.language == pages[r.page_id] for r in found) >= 0.99 * len(found)
+
+
+def test_any_number_of_languages(spark):
+    """300 made-up languages, each with words of its own and four texts, one of them declared as another language."""
+    draw = random.Random(5)
+    codes = [a + b for a in "abcdefghijklmno" for b in "abcdefghijklmnopqrst"]
+    rows = []
+    for i, code in enumerate(codes):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzäöüéñ", k=6)) for _ in range(12)]
+        rows += [(code, " ".join(draw.choices(words, k=80)), code if copy < 3 else codes[i - 1]) for copy in range(4)]
+    found = language.identify(spark.createDataFrame(rows, "id string, text string, lang string"), "id", "text", declared=F.col("lang")).collect()
+    assert len(found) == 4 * len(codes)
+    assert sum(r.language == r.id for r in found) >= 0.98 * len(found)

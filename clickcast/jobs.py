@@ -22,7 +22,7 @@ from clickcast.functions.cleaning import (
 )
 from clickcast.functions.encoding import boolean_as_number
 from clickcast.functions.event_time import event_day, event_millis
-from clickcast.operators import audience, history, profile, robots
+from clickcast.operators import audience, budget, history, profile, robots
 from clickcast.operators.buckets import bucket_of, exact_median_cut, quantile_cuts
 from clickcast.operators.dictionary import build_dictionaries
 from clickcast.operators.features import as_array
@@ -37,7 +37,7 @@ from clickcast.operators.forest import (
 )
 from clickcast.operators.ordered import values_at
 from clickcast.operators.result import project_result
-from clickcast.plans import click_job, evaluation, requests, retraining
+from clickcast.plans import click_job, daily, evaluation, requests, retraining
 from clickcast.schema import (
     FEATURE_COLUMNS,
     FILLED_TEXT_COLUMNS,
@@ -376,6 +376,15 @@ def score_bid_requests_stored(spark: SparkSession, tables_dir: str) -> DataFrame
     return score_bid_requests(spark, tables_dir)
 
 
+def spend_bid_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which bid requests to buy with a tenth of what all would cost, so that they bring the most predicted clicks."""
+    _, location = _trained(spark, tables_dir)
+    different = read_table(spark, tables_dir, BID_REQUESTS).distinct()
+    scored_requests = requests.score_requests(spark, different, location)
+    priced = scored_requests.select("impid", "user", budget.price_of().alias("price"), "click_probability")
+    return budget.spend(priced, share=0.1)
+
+
 def request_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many ads each bid request's user had seen and clicked by then, to limit how often ads are shown."""
     return history.past_impressions(read_table(spark, tables_dir, BID_REQUESTS), _impressions(spark, tables_dir))
@@ -427,6 +436,20 @@ def tune_click_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retraining.tune(spark, _impressions(spark, tables_dir), location, settings)
 
 
+def choose_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns that the click forest doesn't use yet would improve its predictions, and by how much."""
+    further = ["appOrSite", "city", "media", "network", "publisher", "bidfloor"]
+    return retraining.compare_features(spark, _impressions(spark, tables_dir), further)
+
+
+def daily_click_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the delivered lines to the impression log, retrain on it, and predict clicks for the bid requests."""
+    work = storage.scratch_dir(spark, "day")
+    lines, asked = (read_table(spark, tables_dir, name) for name in (IMPRESSION_LINES, BID_REQUESTS))
+    run = daily.run_day(spark, _impressions(spark, tables_dir), lines, asked, work, f"{work}-model")
+    return requests.read_predictions(spark, run.predictions)
+
+
 # --- measuring -----------------------------------------------------------------------
 
 

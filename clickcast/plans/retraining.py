@@ -1,4 +1,4 @@
-"""Replacing a stored click model, and choosing its settings, by errors on impressions it never saw.
+"""Replacing a stored click model, and choosing its settings and features, by errors on impressions it never saw.
 
 The error is the mean squared difference between the click probability and the
 label (1 for a click, 0 for none). Impressions without a label can neither
@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.functions.cleaning import clean_impressions
 from clickcast.functions.encoding import boolean_as_number
-from clickcast.operators.forest import DEFAULT_SEED, scored, train_forest
+from clickcast.operators.buckets import bucket_of, quantile_cuts
+from clickcast.operators.dictionary import build_dictionaries_with_sizes, encode_with_dictionaries
+from clickcast.operators.features import assemble_features
+from clickcast.operators.forest import DEFAULT_SEED, LABEL_INDEX, scored, train_forest
 from clickcast.plans import click_job
 from clickcast.plans.requests import encode_requests
-from clickcast.schema import FEATURE_COLUMNS, IMPRESSION_COLUMNS
+from clickcast.schema import BIDFLOOR_COLUMN, FEATURE_COLUMNS, IMPRESSION_COLUMNS, index_column
 from clickcast.sources import model_store, storage
 
 
@@ -126,3 +130,47 @@ def tune(
     return spark.createDataFrame(
         report, "num_trees int, max_depth int, rows_scored long, error double, baseline_error double, chosen boolean"
     )
+
+
+def compare_features(
+    spark: SparkSession, impressions: DataFrame, further: Sequence[str], parts: int = 3, seed: int = DEFAULT_SEED, **forest_settings
+) -> DataFrame:
+    """How much each ``further`` column would improve the forest's predictions, beside its four features.
+
+    Every set of features is judged by the same cross-validation as in ``tune``:
+    forests and dictionaries never know the part they are tested on. Further
+    columns are taken as categories, null as the text 'null', and the bid floor
+    as its half (below or from the median on).
+
+    Returns a row for each column and one for 'none': ``added_column``,
+    ``rows_scored``, ``error`` and ``gain``, by which the column lowers the error.
+    """
+    further = list(dict.fromkeys(further))
+    if unfit := set(further) - set(IMPRESSION_COLUMNS) | set(further) & {*FEATURE_COLUMNS, "label"}:
+        raise ValueError(f"not further columns of impressions: {sorted(unfit)}")
+    # the bid floor is cut where it is for all impressions, those without a label included
+    cleaned = clean_impressions(impressions.select(*IMPRESSION_COLUMNS))
+    half = bucket_of(BIDFLOOR_COLUMN, quantile_cuts(cleaned, BIDFLOOR_COLUMN, 2)) if BIDFLOOR_COLUMN in further else None
+    categories = {c: (half if c == BIDFLOOR_COLUMN else F.col(c)).cast("string") for c in further}
+    columns = [*FEATURE_COLUMNS, *further]
+    labelled = cleaned.where(F.col("label").isNotNull()).select(
+        *FEATURE_COLUMNS, *(F.coalesce(text, F.lit("null")).alias(c) for c, text in categories.items()),
+        "label", boolean_as_number("label").alias(LABEL_INDEX), _part(parts).alias("part"),
+    )
+    labelled = storage.materialize(labelled, "labelled")
+    sets = {"none": FEATURE_COLUMNS} | {c: (*FEATURE_COLUMNS, c) for c in further}
+    rows, errors = 0, dict.fromkeys(sets, 0.0)
+    for part in range(parts):
+        inside = F.col("part") == part
+        ranked, sizes, _ = build_dictionaries_with_sizes(labelled.where(~inside), columns)
+        dictionaries = storage.materialize(ranked, "dictionaries")
+        encoded = encode_with_dictionaries(labelled, dictionaries, columns, "keep", sizes)
+        encoded = storage.materialize(encoded.select("part", "label", LABEL_INDEX, *map(index_column, columns)), "encoded")
+        for name, features in sets.items():
+            known = assemble_features(encoded, [index_column(c) for c in features])
+            forest = train_forest(known.where(~inside), seed=seed, **forest_settings)
+            tested = scored(forest, known.where(inside)).agg(F.count("*"), F.sum(_squared_error("click_probability"))).first()
+            errors[name] += tested[1] or 0.0
+        rows += tested[0]
+    report = [(name, rows, error / rows, (errors["none"] - error) / rows) for name, error in errors.items()]
+    return spark.createDataFrame(report, "added_column string, rows_scored long, error double, gain double")

@@ -33,6 +33,10 @@ DICTIONARY_COLUMNS = ("column_name", "value", "count", "index")
 # Largest dictionary (rows) that is broadcast whole; about 100 MB of strings.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Longer values (characters) are joined by their SHA-256 digests, 65 characters
+# with a mark, so that free text can't make a broadcast large.
+LONGEST_KEY = 64
+
 # Bits that monotonically_increasing_id() keeps for the row number in a partition.
 _ROW_BITS = 33
 
@@ -148,6 +152,12 @@ def nominal_metadata(name: str, size: int) -> dict:
     return {"ml_attr": {"type": "nominal", "name": name, "num_vals": int(size)}}
 
 
+def _join_key(value: Column) -> Column:
+    """The value itself, or its digest if it is long; a digest is longer than any value that stands for itself."""
+    value = value.cast("string")
+    return F.when(F.length(value) > LONGEST_KEY, F.concat(F.lit("#"), F.sha2(value, 256))).otherwise(value)
+
+
 def _lookup(
     df: DataFrame,
     column: str,
@@ -157,15 +167,15 @@ def _lookup(
     broadcast_max_rows: int,
 ) -> DataFrame:
     """Left-join ``df[column]`` with one dictionary's (value, index) entries."""
-    table = entries.select(F.col("value").alias("_v"), F.col("index").alias("_i"))
+    table = entries.select(_join_key(F.col("value")).alias("_v"), F.col("index").alias("_i"))
     if size <= broadcast_max_rows:
-        joined = df.join(F.broadcast(table), df[column] == F.col("_v"), "left")
+        joined = df.join(F.broadcast(table), _join_key(df[column]) == F.col("_v"), "left")
         return joined.drop("_v").withColumnRenamed("_i", out)
     hot = table.filter(F.col("_i") < broadcast_max_rows)
     cold = table.filter(F.col("_i") >= broadcast_max_rows).select(
         F.col("_v").alias("_cv"), F.col("_i").alias("_ci"), F.lit(0).alias("_cs")
     )
-    first = df.join(F.broadcast(hot), df[column] == F.col("_v"), "left").drop("_v")
+    first = df.join(F.broadcast(hot), _join_key(df[column]) == F.col("_v"), "left").drop("_v")
     # Rows already resolved get a salt that spreads them over the shuffle and
     # never matches the rare side (salt 0), so frequent values cannot pile up.
     salted = first.withColumn(
@@ -174,7 +184,7 @@ def _lookup(
     )
     second = salted.join(
         cold,
-        (salted[column] == F.col("_cv")) & (F.col("_s") == F.col("_cs")),
+        (_join_key(salted[column]) == F.col("_cv")) & (F.col("_s") == F.col("_cs")),
         "left",
     )
     return second.withColumn(out, F.coalesce("_i", "_ci")).drop("_i", "_ci", "_cv", "_cs", "_s")

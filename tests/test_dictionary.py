@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -111,3 +112,15 @@ def test_a_million_values_are_ranked_as_a_plain_sort_ranks_them(spark):
     plain = values.toPandas().sort_values(["count", "value"], ascending=[False, True]).value.tolist()
     assert ranked.sort_values("index").value.tolist() == plain
     assert ranked["index"].min() == 0 and ranked["index"].is_unique and ranked["index"].max() == 999_999
+
+
+@pytest.mark.parametrize("broadcast_max_rows", [2, 1000])
+def test_long_values_are_told_apart_without_broadcasting_them(spark, broadcast_max_rows):
+    """Values around the longest that stand for themselves, a megabyte of text, and one that looks like a digest."""
+    long = "x" * 65
+    values = ["", "x" * 64, long, "x" * 66, "y" * 1_000_000, "y" * 999_999 + "z", hashlib.sha256(long.encode()).hexdigest()]
+    df = spark.createDataFrame([(v,) for n, v in enumerate(values) for _ in range(n + 1)], "x string")
+    dictionaries = build_dictionaries(df, ["x"])
+    encoded = encode_with_dictionaries(df, dictionaries, ["x"], broadcast_max_rows=broadcast_max_rows)
+    found = {(r.x, r.xIndex) for r in encoded.collect()}
+    assert found == {(v, float(len(values) - 1 - n)) for n, v in enumerate(values)}

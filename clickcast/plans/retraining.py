@@ -169,8 +169,9 @@ def compare_features(
         for name, features in sets.items():
             known = assemble_features(encoded, [index_column(c) for c in features])
             forest = train_forest(known.where(~inside), seed=seed, **forest_settings)
-            tested = scored(forest, known.where(inside)).agg(F.count("*"), F.sum(_squared_error("click_probability"))).first()
+            different = known.where(inside).groupBy("features", "label").agg(F.count("*").alias("rows"))  # equal rows are scored once
+            tested = scored(forest, different).agg(F.sum("rows"), F.sum(F.col("rows") * _squared_error("click_probability"))).first()
             errors[name] += tested[1] or 0.0
-        rows += tested[0]
+        rows += tested[0] or 0
     report = [(name, rows, error / rows, (errors["none"] - error) / rows) for name, error in errors.items()]
     return spark.createDataFrame(report, "added_column string, rows_scored long, error double, gain double")

@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.operators import forest
+from clickcast.operators.features import assemble_features
 from clickcast.operators.ordered import values_at
 from clickcast.plans import click_job, retraining
 from clickcast.plans.requests import score_requests
@@ -88,3 +90,19 @@ def test_exact_quantiles(spark):
     # the 5th, 8th and last of 10 values, and the 3rd, as 0.21 of 10 is more than 2
     assert values_at(table, "v", ["1/2", "0.8", "1", "0.21"]) == [known[4], known[7], known[9], known[2]]
     assert values_at(table.where("v is null"), "v", ["1/2"]) == [None]
+
+
+def test_equal_rows_are_learned_from_together(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(n % 3), float(n % 3 == 0)) for n in range(900)] + [(3.0, 1.0)] * 4, "osIndex double, labelIndex double")
+    rows = assemble_features(rows, ["osIndex"])
+    weighted = forest.weighted_rows(forest.training_rows(rows))
+    assert weighted.count() == 3 * forest.SHARES + 4
+    kept = weighted.groupBy("features", "labelIndex").agg(F.sum("weight").alias("n")).collect()
+    assert sorted((r.features[0], r.labelIndex, round(r.n, 6)) for r in kept) == [(0, 1, 300), (1, 0, 300), (2, 0, 300), (3, 1, 4)]
+
+    monkeypatch.setattr(forest, "MANY_ROWS", 100)
+    learned = []
+    monkeypatch.setattr(forest, "weighted_rows", lambda rows: learned.append(weighted) or weighted)
+    scores = forest.scored(forest.train_forest(rows), rows)
+    assert len(learned) == 1
+    assert scores.where("prediction != labelIndex").count() == 0

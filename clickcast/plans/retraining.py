@@ -111,13 +111,14 @@ def tune(
         work = storage.scratch_dir(spark, "tune")
         prepared = click_job.prepare(spark, labelled.where(~inside), work)
         tested = encode_requests(labelled.where(inside), prepared.dictionaries(spark), prepared.sizes)
-        tested = tested.select("features", "label")
+        tested = tested.groupBy("features", "label").agg(F.count("*").alias("rows"))  # equal rows are scored once
         for i, (trees, depth) in enumerate(settings):
             forest = train_forest(prepared.table(spark), seed=seed, numTrees=trees, maxDepth=depth)
             # keep one column for each setting, so that a part is read and encoded once for all of them
             tested = scored(forest, tested).select(*tested.columns, F.col("click_probability").alias(f"by_{i}"))
-        sums = [F.coalesce(F.sum(_squared_error(f"by_{i}")), F.lit(0.0)) for i in range(len(settings))]
-        found = tested.agg(F.count("*"), F.count_if("label"), *sums).first()
+        sums = [F.sum(F.col("rows") * _squared_error(f"by_{i}")) for i in range(len(settings))]
+        clicked = F.sum(F.when(F.col("label"), F.col("rows")))
+        found = tested.agg(*(F.coalesce(total, F.lit(0)) for total in (F.sum("rows"), clicked, *sums))).first()
         rows, clicks = rows + found[0], clicks + found[1]
         errors = [a + b for a, b in zip(errors, found[2:])]
     best = min(range(len(settings)), key=lambda i: (errors[i], settings[i]))

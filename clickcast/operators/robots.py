@@ -37,13 +37,18 @@ def user_peaks(impressions: DataFrame, limit: int, span: int = HOUR) -> DataFram
     return users.withColumn("robot", F.col("peak_impressions") > limit)
 
 
+def robot_users(users: DataFrame) -> DataFrame:
+    """The robots of ``user_peaks``, written to a table, so that Spark knows how few they are and shuffles no impressions to find theirs."""
+    return materialize(users.where("robot").select("user"), "robots")
+
+
 def set_aside(impressions: DataFrame, limit: int, robots_table: str, kept_table: str) -> DataFrame:
     """Write the impressions of robots to one new table and all others, unchanged, to another.
 
     Impressions without a user are kept. Returns the rows of ``user_peaks``.
     """
     users = materialize(user_peaks(impressions, limit), "user-peaks")
-    robots = users.where("robot").select("user")
+    robots = robot_users(users)
     impressions.join(robots, "user", "left_semi").select(*impressions.columns).write.parquet(robots_table)
     impressions.join(robots, "user", "left_anti").select(*impressions.columns).write.parquet(kept_table)
     return users

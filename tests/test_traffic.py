@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickcast import jobs_sql
 from clickcast.operators.audience import daily_audience, reach
-from clickcast.operators.robots import set_aside, user_peaks
+from clickcast.operators.robots import robot_users, set_aside, user_peaks
+from clickcast.sources import storage
 from tests.compare import duckdb_rows
 from tests.conftest import tables
 
@@ -48,3 +49,18 @@ def test_peak_hours_begin_at_any_moment(spark, scratch):
     assert [sorted(r.extra for r in part.collect()) for part in parts] == [[1, 2, 3, 4], [5, 6, 7]]
     assert parts[0].columns == impressions.columns
     assert user_peaks(impressions, 3).where("robot").count() == 0
+
+
+def test_few_robots_are_found_without_a_shuffle(spark):
+    ids = spark.range(20000)
+    users = storage.materialize(ids.selectExpr("cast(id as string) as user", "id < 3 as robot"), "users")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        found = ids.selectExpr("cast(id % 5 as string) as user").join(robot_users(users), "user", "left_semi")
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.count() == 12000
+    finally:
+        spark.conf.set(setting, before)

duplicate_impids: send hashes of rows through the shuffle instead of whole rows

Symptom: The report on repeated impression ids shuffled every impression with all 15 columns, though only about 1 id in 80 repeats.
Evidence: Over 1.8 million impressions, 320 of the 387 MB shuffled were whole rows on their way to a join with the repeated ids, and the input was read twice.
Fix: Equal rows of an id are counted by 128 bits of hashes of their values, then the ids are counted; there is no join and one read. Hot ids and hot rows are combined before each shuffle.
Effect: at 1 GB of input CPU 303 -> 245 s, shuffle 3.87 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 328 -> 336 MB; at 6 GB of input CPU 1148 -> 897 s, shuffle 23.30 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.33 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 488 -> 470 MB; with hot keys, at 1 GB of input CPU 316 -> 247 s, shuffle 3.80 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 328 -> 336 MB.

@@ -75,25 +75,27 @@ def repeated_keys(df: DataFrame, key: str = "impid", columns: Sequence[str] | No
     """Keys on two or more rows: rows, distinct full rows among them, and whether they disagree.
 
     NULL keys are ignored. Rows are compared on all ``columns`` with NULL equal
-    to NULL and NaN to NaN. Keys are counted first, which shuffles only the
-    key column; only rows whose key repeats then go through the full-row
-    aggregation (the set of repeated keys is joined back with a semi join,
-    which adaptive execution broadcasts when it turns out small). Every
-    aggregation is partial, so a hot key or a hot row is combined before any
-    shuffle.
+    to NULL and NaN to NaN. In place of its values a row sends two 64-bit hashes
+    of them through the shuffle, 128 bits in all, so that different rows of a key
+    don't pass for equal; only lists and other nested values go along as they are.
+    Both aggregations are partial, so a hot key or a hot row is combined before
+    any shuffle.
     """
     columns = list(columns or df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    others = [c for c in columns if c != key]
+    nested = [c for c in others if isinstance(types[c], (T.ArrayType, T.MapType, T.StructType))]
+    plain = [c for c in others if c not in nested]
+    # A hash passes over NULLs, so it also takes in which values are NULL.
+    content = [*plain, *[F.isnull(c) for c in plain]]
+    hashes = [F.xxhash64(F.lit(i), *content).alias(f"_hash_{i}") for i in (1, 2)]
     keyed = df.filter(F.col(key).isNotNull())
-    repeated = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(1)).select(key)
-    )
-    candidates = keyed.join(repeated, key, "left_semi")
-    per_row = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = keyed.groupBy(key, *nested, *hashes).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
-    return per_key.withColumn("conflicting", F.col("distinct_rows") > F.lit(1))
+    return per_key.filter(F.col("rows") > F.lit(1)).withColumn("conflicting", F.col("distinct_rows") > F.lit(1))
 
 
 def event_hour(timestamp: Column) -> Column:

@@ -71,8 +71,8 @@ def sessions(impressions: DataFrame, gap_minutes: float = 30) -> DataFrame:
     stretches = timed.groupBy("user", F.floor(F.col("at") / gap).alias("stretch")).agg(
         F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count("*").alias("impressions"),
         F.count_if("label").alias("clicks"), F.min(F.when(F.col("label"), F.col("at"))).alias("first_click"),
-    )
-    in_order = Window.partitionBy("user").orderBy("stretch")
+    ).drop("stretch")  # stretches don't overlap, so their first moments give the order too
+    in_order = Window.partitionBy("user").orderBy("session_start")
     starts = F.coalesce(F.col("session_start") - F.lag("session_end").over(in_order) > gap, F.lit(True))
     numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("visit", F.sum("starts").over(in_order))
     return numbered.groupBy("user", "visit").agg(

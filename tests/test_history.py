@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.functions.event_time import event_day
-from clickcast.operators.history import latest_rows, past_impressions
+from clickcast.operators.history import latest_rows, past_impressions, sessions
 from clickcast.plans import click_job
 from clickcast.plans.evaluation import thresholds
 from clickcast.schema import IMPRESSION_SCHEMA
@@ -55,6 +55,39 @@ def test_thresholds_equal_counting_at_each(spark):
     assert thresholds(spark.createDataFrame([(0.5, False)], "click_probability double, label boolean")).first().recall is None
 
 
+def test_visits_equal_walking_through_each_users_impressions(spark):
+    """Made-up impressions, some twice, with gaps of about ten minutes; some times are in milliseconds, some are missing."""
+    draw = random.Random(3)
+    steps = [0, 1, 299_999, 300_000, 599_999, 600_000, 600_001, 1_200_000, 90_000_000]
+    shown = [(None, 1_800_000_000, True), ("a", None, True), ("once", 1_800_000_000, None)]
+    for user in ("", "a", "A", "b"):
+        at = 1_800_000_000_000
+        for _ in range(60):
+            at += draw.choice(steps)
+            row = (user, at // 1000 if at % 1000 == 0 and draw.random() < 0.5 else at, draw.choice([True, False, None]))
+            shown += [row] * draw.choice([1, 1, 2])
+    draw.shuffle(shown)
+
+    visits = []
+    for user in ("", "a", "A", "b", "once"):
+        times = sorted((t if t >= 10**11 else t * 1000, label is True) for u, t, label in shown if u == user and t is not None)
+        for i, (at, clicked) in enumerate(times):
+            if i == 0 or at - times[i - 1][0] > 600_000:
+                visits.append([user, at, at, 0, 0, None])
+            visit = visits[-1]
+            visit[2:5] = at, visit[3] + 1, visit[4] + clicked
+            if clicked and visit[5] is None:
+                visit[5] = at
+    rows = spark.createDataFrame(shown, "user string, timestamp long, label boolean").repartition(5)
+    assert sorted(map(tuple, sessions(rows, gap_minutes=10).collect()), key=str) == sorted(map(tuple, visits), key=str)
+    assert sessions(rows.limit(0)).count() == 0
+
+
+def test_visits_are_put_in_order_without_a_column_for_it(spark):
+    rows = spark.createDataFrame([("a", 1_800_000_000, True)], "user string, timestamp long, label boolean")
+    assert "stretch" not in sessions(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_latest_rows_whatever_their_order(spark):
     impressions = spark.read.parquet(f"{tables('odd')}/impressions.parquet")
     latest = latest_rows(impressions)
